@@ -21,7 +21,7 @@ def strict_int(col: str | Column) -> Column:
     ``'absent'``, ``''`` and ``'73.5'`` give NULL instead of an error.
     """
     text = F.trim(_c(col))
-    return F.when(text.rlike(_INTEGER_TEXT), F.try_cast(text, "int"))
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 
 def failed_int(col: str | Column) -> Column:
