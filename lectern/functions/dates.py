@@ -17,7 +17,9 @@ MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
 
 # year-month-day hour:minute:second with a four-digit year, one- or two-digit
 # month, day and hour, and two-digit minute and second.
-LOG_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+# The same layout for the datetime parser, with the appended UTC offset.
+LOG_TIME_FORMAT = "yyyy-M-d H:mm:ss XXX"
 
 
 def _c(col: str | Column) -> Column:
@@ -25,11 +27,16 @@ def _c(col: str | Column) -> Column:
 
 
 def parse_log_time(col: str | Column) -> Column:
-    """Parse ``yyyy-M-d H:mm:ss`` text into a UTC timestamp, or NULL."""
+    """Parse ``yyyy-M-d H:mm:ss`` text into a UTC timestamp, or NULL.
+
+    The shape is checked with a regular expression, then a strict parser
+    reads the text with an explicit UTC offset: impossible dates (30
+    February, month 13, second 60) give NULL instead of rolling over, and the
+    session time zone plays no part.  The text is referenced only twice, so
+    the expression stays cheap even where Spark copies it into a filter.
+    """
     text = _c(col)
-    part = [F.regexp_extract(text, LOG_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    stamp = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5],
-                                 F.lit("UTC"))
+    stamp = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(LOG_TIME_FORMAT))
     return F.when(text.rlike(LOG_TIME_PATTERN), stamp)
 
 

@@ -45,11 +45,17 @@ def split_on_space(col: str | Column) -> Column:
     return F.split(_c(col), " ", -1)
 
 
+# The same six characters as literal text, for trimming.
+ASCII_WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_ascii_whitespace(col: str | Column) -> Column:
     """Remove surrounding ASCII whitespace (tabs and line ends included)."""
-    return F.regexp_replace(_c(col), f"^[{ASCII_WHITESPACE}]+|[{ASCII_WHITESPACE}]+$", "")
+    return F.trim(_c(col), F.lit(ASCII_WHITESPACE_CHARS))
 
 
 def drop_trailing_cr(col: str | Column) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(_c(col), "\\r$", "")
+    """Remove one trailing carriage return (without a regular expression)."""
+    c = _c(col)
+    return F.when(F.endswith(c, F.lit("\r")), F.substr(c, F.lit(1), F.length(c) - 1)) \
+        .otherwise(c)

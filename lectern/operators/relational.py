@@ -61,6 +61,20 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly partitioned input over the cluster's cores.
+
+    CPU-heavy row work (regular expressions, tokenising) on an input read as
+    one or two splits would otherwise run in one or two tasks.  Inputs that
+    already have enough partitions, as large tables do, pass through
+    without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` holds at most ``limit`` rows.
 
@@ -70,30 +84,35 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its measured size is within ``limit`` rows.
 
-    Otherwise return it unchanged so Spark plans a shuffle join.
+    ``bound_by`` is a table whose row count bounds ``df``'s (the raw table a
+    distinct or aggregated lookup comes from); counting it instead skips
+    evaluating the lookup twice.  Otherwise ``df`` is returned unchanged so
+    Spark plans a shuffle join.
     """
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    measured = bound_by if bound_by is not None else df
+    return F.broadcast(df) if row_count_at_most(measured, limit) else df
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                limit: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup when small.
 
     ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
     lookup side is always the right side, which is the side Spark can
     broadcast for all of these.
     """
-    return fact.join(lookup_side(lookup, limit), on=on, how=how)
+    return fact.join(lookup_side(lookup, limit, bound_by), on=on, how=how)
 
 
 def anti_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "word",
                     list_col: str = "word") -> DataFrame:
     """Keep rows whose word is absent from ``stop_list``; exact, case-sensitive."""
     keys = stop_list.select(F.col(list_col).alias(word_col)).distinct()
-    return lookup_join(words, keys, word_col, "left_anti")
+    return lookup_join(words, keys, word_col, "left_anti", bound_by=stop_list)
 
 
 def semi_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "word",
@@ -101,4 +120,4 @@ def semi_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "wor
     """Keep rows whose word is present in ``stop_list``; a listed-twice word
     still keeps each row once."""
     keys = stop_list.select(F.col(list_col).alias(word_col)).distinct()
-    return lookup_join(words, keys, word_col, "left_semi")
+    return lookup_join(words, keys, word_col, "left_semi", bound_by=stop_list)

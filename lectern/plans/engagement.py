@@ -62,13 +62,14 @@ def catalogue_with_totals(chapters: DataFrame) -> DataFrame:
 def views_with_courses_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Distinct viewed chapters with their course; unlisted chapters vanish."""
     return lookup_join(distinct_chapter_views_of(views), chapter_catalogue(chapters),
-                       "chapter_id").select("user_id", "chapter_id", "course_id")
+                       "chapter_id", bound_by=chapters).select("user_id", "chapter_id",
+                                                               "course_id")
 
 
 def course_completion_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per viewer and course: chapters viewed, chapters listed and their ratio."""
     viewed = lookup_join(distinct_chapter_views_of(views), catalogue_with_totals(chapters),
-                         "chapter_id")
+                         "chapter_id", bound_by=chapters)
     counts = (viewed.groupBy("user_id", "course_id")
               .agg(F.count("chapter_id").alias("chapters_viewed"),
                    F.max("chapters_total").alias("chapters_total")))
@@ -93,7 +94,8 @@ def course_ranking_of(views: DataFrame, chapters: DataFrame, titles: DataFrame,
     """
     scores = (completion_scores_of(views, chapters, bands)
               .groupBy("course_id").agg(F.sum("points").cast("bigint").alias("score")))
-    titled = lookup_join(scores, titles.select("course_id", "title"), "course_id")
+    titled = lookup_join(scores, titles.select("course_id", "title"), "course_id",
+                         bound_by=titles)
     ranked = with_position(titled.select("course_id", "title", "score"),
                            [F.col("score").desc(), F.col("course_id").asc()])
     return ranked.select("course_id", "title", "score", F.col("position").cast("int"))
@@ -102,7 +104,7 @@ def course_ranking_of(views: DataFrame, chapters: DataFrame, titles: DataFrame,
 def user_course_view_counts_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Raw views per viewer and course, repeats included."""
     listed = lookup_join(scorable_views(views).select("user_id", "chapter_id"),
-                         chapter_catalogue(chapters), "chapter_id")
+                         chapter_catalogue(chapters), "chapter_id", bound_by=chapters)
     return listed.groupBy("user_id", "course_id").agg(F.count(F.lit(1)).alias("views"))
 
 
@@ -114,7 +116,7 @@ def unscorable_views_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     listed = chapter_catalogue(chapters).select("chapter_id").distinct() \
         .withColumn("listed", F.lit(True))
     tagged = lookup_join(views.select("user_id", "chapter_id", "viewed_at"), listed,
-                         "chapter_id", "left")
+                         "chapter_id", "left", bound_by=chapters)
     reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
               .when(F.col("chapter_id").isNull(), F.lit("null_chapter"))
               .when(F.col("listed").isNull(), F.lit("unknown_chapter")))

@@ -9,6 +9,7 @@ with the mean silhouette under squared Euclidean distance.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -94,19 +95,29 @@ def clustering_points_of(gym: DataFrame) -> DataFrame:
                           vector_to_array("features").alias("features"))
 
 
-def kmeans_sweep_of(gym: DataFrame, ks=SWEEP_KS, seed: int = SEED) -> DataFrame:
-    """(k, cluster, members, silhouette) for each k, one cached feature set."""
+def _fit_and_score(points: DataFrame, k: int, seed: int) -> list[tuple]:
+    model = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(points)
+    assigned = model.transform(points).select("features", "cluster")
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).collect()
+    sil = silhouette_squared_euclidean(assigned, "features", "cluster").first().silhouette
+    return [(k, int(r.cluster), int(r.members), sil) for r in sizes]
+
+
+def kmeans_sweep_of(gym: DataFrame, ks=SWEEP_KS, seed: int = SEED,
+                    parallelism: int = 4) -> DataFrame:
+    """(k, cluster, members, silhouette) for each k, one cached feature set.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once; each is itself a distributed MLlib job over the cached points.
+    The result is a handful of rows per k.
+    """
     points = clustering_points_of(gym).select("vec", "features").persist()
     try:
-        parts = []
-        for k in ks:
-            model = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(points)
-            assigned = model.transform(points).select("features", "cluster")
-            sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).collect()
-            sil = silhouette_squared_euclidean(assigned, "features", "cluster").first().silhouette
-            parts += [(k, int(r.cluster), int(r.members), sil) for r in sizes]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(lambda k: _fit_and_score(points, k, seed), ks))
     finally:
         points.unpersist()
+    parts = [row for rows in results for row in rows]
     return gym.sparkSession.createDataFrame(
         parts, "k INT, cluster INT, members BIGINT, silhouette DOUBLE")
 

@@ -111,7 +111,7 @@ class HousePriceFit:
 
 def fit_house_price_model(houses: DataFrame, reg_params=REG_PARAMS,
                           elastic_net_params=ELASTIC_NET_PARAMS, seed: int = SEED,
-                          parallelism: int = 3) -> HousePriceFit:
+                          parallelism: int = 9) -> HousePriceFit:
     """Tune, refit and score the house-price regression."""
     spark = houses.sparkSession
     parts = modelling_parts_of(houses).persist()

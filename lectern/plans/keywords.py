@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import clean_text, has_visible, split_lines, split_on_space
 from lectern.operators.ordering import top_k
-from lectern.operators.relational import anti_join_words, semi_join_words
+from lectern.operators.relational import anti_join_words, semi_join_words, spread
 from lectern.sources.tables import read_table
 
 TOP_WORDS = 10
@@ -28,7 +28,7 @@ def clean_lines_of(subtitles: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     piece_no numbers the pieces of a text between line breaks from 1,
     counting blank pieces too.
     """
-    pieces = (subtitles.where(F.col("text").isNotNull())
+    pieces = (spread(subtitles).where(F.col("text").isNotNull())
               .select("line_id", *keep, F.posexplode(split_lines("text")).alias("pos", "piece")))
     cleaned = pieces.select("line_id", *keep, (F.col("pos") + 1).cast("int").alias("piece_no"),
                             clean_text("piece").alias("clean"))
@@ -78,7 +78,7 @@ def boring_word_hits_of(subtitles: DataFrame, boring: DataFrame) -> DataFrame:
 
 def raw_word_counts_of(subtitles: DataFrame, min_length: int = 2) -> DataFrame:
     """Counts of raw space-separated tokens of at least ``min_length`` characters."""
-    words = (subtitles.where(F.col("text").isNotNull())
+    words = (spread(subtitles).where(F.col("text").isNotNull())
              .select(F.explode(split_on_space("text")).alias("word")))
     return (words.where(F.char_length("word") >= min_length)
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lectern.functions.dates import MONTH_NAMES, month_name, parse_log_time, utc_month_number
 from lectern.functions.text import drop_trailing_cr, strip_ascii_whitespace
 from lectern.operators.ordering import with_position
+from lectern.operators.relational import spread
 from lectern.sources.files import write_table
 from lectern.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Da
     time_text (the rest, trimmed of ASCII whitespace).
     """
     text = drop_trailing_cr("line")
-    staged = lines.select(*keep, text.alias("text"))
+    staged = spread(lines).select(*keep, text.alias("text"))
     staged = staged.where(~F.startswith(F.col("text"), F.lit(HEADER_PREFIX)))
     pos = _comma(F.col("text"))
     return staged.select(
@@ -46,24 +47,35 @@ def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Da
          .alias("time_text"))
 
 
+def _with_log_time(rec: DataFrame, *cols: str) -> DataFrame:
+    """Add logged_at, parsed exactly once per row.
+
+    The parse is produced by a one-element generator: a filter on a
+    generator's output cannot be copied below it, so the parse runs once,
+    after the input has been spread, instead of once in a pushed-down filter
+    and again in the projection.
+    """
+    return rec.select(*cols, F.explode(F.array(parse_log_time("time_text"))).alias("logged_at"))
+
+
 def parse_log_lines_of(lines: DataFrame) -> DataFrame:
     """Every non-header line with its parse outcome.
 
     Columns: line_id, line, level, logged_at (NULL unless parsed) and reason
     (NULL when parsed, else 'no_comma' or 'bad_time').
     """
-    rec = log_records_of(lines, keep=("line_id", "line"))
-    logged_at = parse_log_time("time_text")
+    rec = _with_log_time(log_records_of(lines, keep=("line_id", "line")),
+                         "line_id", "line", "level", "has_comma")
     return rec.select(
-        "line_id", "line", "level", logged_at.alias("logged_at"),
+        "line_id", "line", "level", "logged_at",
         F.when(~F.col("has_comma"), F.lit("no_comma"))
-         .when(logged_at.isNull(), F.lit("bad_time")).alias("reason"))
+         .when(F.col("logged_at").isNull(), F.lit("bad_time")).alias("reason"))
 
 
 def parsed_logs_of(lines: DataFrame) -> DataFrame:
     """(line_id, level, logged_at) of every line that parses."""
-    return (parse_log_lines_of(lines).where(F.col("reason").isNull())
-            .select("line_id", "level", "logged_at"))
+    parsed = _with_log_time(log_records_of(lines), "line_id", "level")
+    return parsed.where(F.col("logged_at").isNotNull())
 
 
 def quarantined_logs_of(lines: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ def _tune(estimator, evaluator, features: DataFrame, label_col: str, reg_params,
 
 def fit_views_forecast(features: DataFrame, reg_params=REG_PARAMS,
                        elastic_net_params=ELASTIC_NET_PARAMS, seed: int = SEED,
-                       parallelism: int = 6) -> TunedFit:
+                       parallelism: int = 9) -> TunedFit:
     """Tuned linear regression of next month's views."""
     lr = LinearRegression(featuresCol="features", labelCol="label")
     model, chosen, coef_df, scored = _tune(lr, RegressionEvaluator(metricName="r2"), features,
@@ -160,7 +160,7 @@ def fit_views_forecast(features: DataFrame, reg_params=REG_PARAMS,
 
 def fit_inactivity_model(features: DataFrame, reg_params=REG_PARAMS,
                          elastic_net_params=ELASTIC_NET_PARAMS, seed: int = SEED,
-                         parallelism: int = 6) -> TunedFit:
+                         parallelism: int = 9) -> TunedFit:
     """Tuned logistic classifier of inactivity next month, chosen by accuracy."""
     labelled = features.withColumn("label", inactive_label("label").cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial")
