@@ -165,6 +165,11 @@ def exam_pass_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pass_preview_of(_results(spark, data_dir))
 
 
+def exam_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exam rows whose year, quarter or score text does not convert."""
+    return bad_number_rows_of(_results(spark, data_dir))
+
+
 def exam_score_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct numeric score with its square root."""
     return score_roots_of(_results(spark, data_dir))
@@ -234,3 +239,8 @@ SELECT count(*)::BIGINT AS result_rows, count(s)::BIGINT AS scored_rows,
        sum(s)::BIGINT AS score_sum
 FROM (SELECT {_int_sql('score')} AS s FROM exam_results)
 """
+
+EXAM_BAD_NUMBERS_SQL = f"""
+SELECT * FROM exam_results
+WHERE {_bad_sql('year')} OR {_bad_sql('quarter')} OR {_bad_sql('score')}
+"""

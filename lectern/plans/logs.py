@@ -197,3 +197,8 @@ ORDER BY position
 LOG_MONTH_PIVOT_SQL = _LOG_CTES + "SELECT level, " + ", ".join(
     f"count(*) FILTER (WHERE month(logged_at) = {m})::BIGINT AS {name}"
     for m, name in enumerate(MONTH_NAMES, start=1)) + " FROM ok GROUP BY level"
+
+LOG_QUARANTINE_SQL = _LOG_CTES + """
+SELECT s.line_id, s.line, CASE WHEN NOT s.has_comma THEN 'no_comma' ELSE 'bad_time' END AS reason
+FROM s JOIN p ON s.line_id = p.line_id WHERE p.logged_at IS NULL
+"""

@@ -24,8 +24,16 @@ def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def scan_csv_header(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """CSV named by its header line; every column is read as text."""
-    return spark.read.option("header", True).csv(path)
+    """CSV named by its header line; every column is read as text.
+
+    Spaces around values are kept, an empty unquoted field is NULL and a
+    quoted empty field is the empty string.
+    """
+    return (spark.read.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
+            .csv(path))
 
 
 def scan_csv_infer(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -65,6 +73,9 @@ def scan_csv_glob(spark: SparkSession, folder: str, pattern: str, schema: str |
     """All files in ``folder`` whose names match ``pattern``, as one typed table."""
     reader = (spark.read.schema(schema)
               .option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"')
               .option("pathGlobFilter", pattern))
     df = reader.csv(folder)
     if columns is not None:
@@ -90,6 +101,20 @@ def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | St
     return spark.createDataFrame(list(rows), schema)
 
 
+def write_csv(df: DataFrame, path: str, header: bool = False, files: int | None = None,
+              mode: str = "errorifexists") -> str:
+    """Write ``df`` as CSV that the readers here read back unchanged.
+
+    Values keep their surrounding spaces and quotes are escaped by doubling.
+    ``files`` fixes the number of output files.
+    """
+    out = df.repartition(files) if files else df
+    (out.write.mode(mode).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"').csv(path))
+    return path
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as Parquet and return the path."""

@@ -58,6 +58,7 @@ def test_write_parsed_and_quarantine(spark, scratch):
     (logs.log_level_counts, logs.LOG_LEVEL_COUNTS_SQL, False),
     (logs.log_monthly_counts, logs.LOG_MONTHLY_COUNTS_SQL, True),
     (logs.log_month_pivot, logs.LOG_MONTH_PIVOT_SQL, False),
+    (logs.log_quarantine, logs.LOG_QUARANTINE_SQL, False),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, job, sql, ordered, scale):
