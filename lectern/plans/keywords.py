@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lectern.functions.text import clean_text, has_visible, split_lines, split_on_space
 from lectern.operators.ordering import top_k
 from lectern.operators.relational import anti_join_words, semi_join_words, spread
+from lectern.session import checkpoint_root
 from lectern.sources.tables import read_table
 
 TOP_WORDS = 10
@@ -62,8 +63,12 @@ def common_words_of(subtitles: DataFrame, group: str = "course_id") -> DataFrame
     Counting is by presence: distinct (word, group) pairs are formed map-side
     first, then each word's group count is compared with the number of groups.
     """
-    pairs = tokens_of(subtitles, keep=(group,)).select(F.col("token").alias("word"), group) \
-        .distinct()
+    checkpoint_root(subtitles.sparkSession)
+    # The distinct pairs (vocabulary x groups, far smaller than the token
+    # stream) are checkpointed so both the group count and the per-word
+    # count read them instead of tokenising the subtitles twice.
+    pairs = (tokens_of(subtitles, keep=(group,)).select(F.col("token").alias("word"), group)
+             .distinct().checkpoint(eager=True))
     groups = pairs.select(group).distinct().agg(F.count(F.lit(1)).alias("n"))
     per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("groups"))
     return per_word.where(F.col("groups") == groups.scalar()).select("word")

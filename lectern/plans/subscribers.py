@@ -27,6 +27,7 @@ from lectern.functions.rules import inactive_label
 from lectern.operators.modeling import (SEED, accuracy, binary_metrics, confusion_counts,
                                         feature_pipeline, fitted_stage, label_rates,
                                         regression_metrics)
+from lectern.operators.relational import lookup_join
 from lectern.sources.tables import read_table
 
 ZERO_FILLED = ["first_sub", "all_time_views", "last_month_views", "next_month_views"]
@@ -68,17 +69,17 @@ def category_index_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFra
 def one_hot_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFrame:
     """(subscriber_id, column_name, idx, indicators): drop-last one-hot arrays.
 
-    The index table is bounded by the number of distinct category values, so
-    it is joined as a broadcast lookup.
+    The index table holds one row per distinct category value; it is
+    broadcast once its measured size is within the lookup bound.
     """
     index = category_index_of(features, cols)
-    sizes = index.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    lookup = index.join(sizes, "column_name").select("column_name", "value", "idx", "n")
+    lookup = index.select("column_name", "value", "idx",
+                          F.count(F.lit(1)).over(Window.partitionBy("column_name")).alias("n"))
     long = features.select("subscriber_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("kv")).select("subscriber_id", "kv.*") \
         .where(F.col("value").isNotNull())
-    joined = long.join(F.broadcast(lookup), ["column_name", "value"])
+    joined = lookup_join(long, lookup, ["column_name", "value"])
     indicators = F.transform(F.sequence(F.lit(0), F.col("n") - 2),
                              lambda i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
     indicators = F.when(F.col("n") > 1, indicators).otherwise(F.array().cast("array<double>"))
