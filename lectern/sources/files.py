@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A null marker that never occurs in text: with it, an empty unquoted field
+# reads as NULL while a quoted empty field ("") reads as the empty string.
+_NO_NULL_TEXT = "\u0001"
+
 
 def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line of the text files at ``path``, in column ``value``.
@@ -30,6 +34,7 @@ def scan_csv_header(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     quoted empty field is the empty string.
     """
     return (spark.read.option("header", True)
+            .option("nullValue", _NO_NULL_TEXT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
@@ -58,6 +63,7 @@ def scan_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: str |
     reader = (spark.read.schema(schema)
               .option("header", header)
               .option("mode", "FAILFAST")
+              .option("nullValue", _NO_NULL_TEXT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("quote", '"')
@@ -73,6 +79,7 @@ def scan_csv_glob(spark: SparkSession, folder: str, pattern: str, schema: str |
     """All files in ``folder`` whose names match ``pattern``, as one typed table."""
     reader = (spark.read.schema(schema)
               .option("mode", "FAILFAST")
+              .option("nullValue", _NO_NULL_TEXT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("escape", '"')
