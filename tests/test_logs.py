@@ -19,6 +19,7 @@ def _lines(spark, texts):
 
 
 def test_ingest_cases(spark):
+    # made-up log lines, several malformed on purpose
     df = _lines(spark, ["level,datetime", "DEBUG,2015-2-6 16:24:07", "WARN,2015-2-30 16:24:07",
                         "INFO,2016-13-1 1:00:00", "ERROR,2016-12-1 1:00:00\r", "junk line",
                         "FATAL, 2017-4-9 23:59:59 ", "debug,2018-1-1 0:00:00", "WARN;2015-1-1 1:00:00",
