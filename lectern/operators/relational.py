@@ -69,10 +69,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already have enough partitions, as large tables do, pass through
     without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without access to the underlying RDDs keep the plan as it is
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
