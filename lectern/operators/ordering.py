@@ -57,3 +57,40 @@ def preview(df: DataFrame, order: Sequence[str | Column], n: int = 100,
             name: str = "position") -> DataFrame:
     """The printed-preview sink: the first ``n`` rows under a total order."""
     return top_k(df, order, n, name)
+
+
+def with_global_position(df: DataFrame, order: Sequence[str | Column], name: str = "position",
+                         partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n by ``order`` without gathering them in one task.
+
+    Rows are range-partitioned on the order and sorted inside each
+    partition, so partition i holds rows that all precede partition i+1's.
+    Each row's place inside its partition is fixed by a checkpoint to the
+    session's checkpoint folder; the per-partition row counts (one row per
+    partition, bounded by ``partitions``) then give every partition its
+    offset.  Use it when the result can be too large for one task.
+    """
+    from lectern.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = _cols(order)
+    staged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id()))
+    staged = staged.withColumn(
+        "_local", F.col("_row") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) \
+        .drop("_row").checkpoint(eager=True)
+    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
+                            .alias("_offset"))
+    numbered = staged.join(F.broadcast(offsets), "_pid")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name))
+
+
+def dense_index(values: DataFrame, col: str, name: str = "idx") -> DataFrame:
+    """(col, name): each distinct value of ``col`` numbered 0..n-1 in ascending order."""
+    distinct = values.select(col).distinct()
+    numbered = with_global_position(distinct, [F.col(col).asc()], "_position")
+    return numbered.select(col, (F.col("_position") - 1).alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.hashing import md5_bucket
-from lectern.operators.ordering import with_group_position
+from lectern.operators.ordering import dense_index, with_group_position
 from lectern.plans.engagement import course_ratings_of
 from lectern.sources.tables import read_table
 
@@ -36,8 +36,11 @@ def als(seed: int = SEED) -> ALS:
                coldStartStrategy="drop", seed=seed)
 
 
+INT_MAX = 2**31 - 1
+
+
 def fit_recommender(ratings: DataFrame, seed: int = SEED) -> ALSModel:
-    """Fit ALS on all ratings.
+    """Fit ALS on all ratings (ids must fit in 32 bits; see :func:`with_int_users`).
 
     Lineage of the iterations is cut at the session's checkpoint folder
     (``spark.checkpoint.dir``) when one is set, as ALS does by default.
@@ -45,6 +48,36 @@ def fit_recommender(ratings: DataFrame, seed: int = SEED) -> ALSModel:
     return als(seed).fit(ratings)
 
 
+def users_fit_in_int(ratings: DataFrame) -> bool:
+    """True when every user_id is a non-negative 32-bit integer."""
+    bounds = ratings.agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).first()
+    return bounds.lo is None or (bounds.lo >= 0 and bounds.hi <= INT_MAX)
+
+
+def with_int_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Ratings whose user ids fit ALS, and the id map used (None if unchanged).
+
+    Ids outside the 32-bit range are replaced by a dense index computed
+    without gathering users in one task; results are mapped back with the
+    returned (user_id, als_user) table.
+    """
+    if users_fit_in_int(ratings):
+        return ratings, None
+    ids = dense_index(ratings, "user_id", "als_user")
+    others = [c for c in ratings.columns if c != "user_id"]
+    mapped = ratings.join(ids, "user_id").select(
+        F.col("als_user").cast("int").alias("user_id"), *others)
+    return mapped, ids
+
+
+def _restore_users(df: DataFrame, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return df
+    back = ids.select(F.col("user_id").alias("_original"), F.col("als_user").cast("int")
+                      .alias("user_id"))
+    return df.join(back, "user_id").drop("user_id").withColumnRenamed("_original", "user_id")
+
+
 def _ranked(recs: DataFrame, n: int) -> DataFrame:
     """Explode MLlib's per-user arrays and rank by score, ties by course_id."""
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
@@ -86,7 +119,8 @@ def holdout_error_of(ratings: DataFrame, seed: int = SEED) -> HoldoutError:
     dropped (cold start).
     """
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("course_id").cast("string"))
-    parted = ratings.withColumn("holdout", md5_bucket(key) >= HOLDOUT_FROM_BUCKET)
+    parted, _ = with_int_users(ratings.withColumn("holdout",
+                                                  md5_bucket(key) >= HOLDOUT_FROM_BUCKET))
     train = parted.where(~F.col("holdout")).drop("holdout")
     holdout = parted.where(F.col("holdout")).drop("holdout")
     model = als(seed).fit(train)
@@ -105,16 +139,39 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return course_ratings_of(views, chapters)
 
 
+def recommend_for_all(ratings: DataFrame, n: int = TOP_N, seed: int = SEED) -> DataFrame:
+    """(user_id, rank, course_id, score) for every rated user, any user-id range."""
+    usable, ids = with_int_users(ratings)
+    recs = recommendations_of(fit_recommender(usable, seed), n)
+    if ids is None:
+        return recs
+    return _restore_users(recs.withColumn("user_id", F.col("user_id").cast("int")), ids) \
+        .select("user_id", "rank", "course_id", "score")
+
+
 def course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five recommended courses for every rated viewer."""
-    ratings = _ratings(spark, data_dir).persist()
-    return recommendations_of(fit_recommender(ratings))
+    return recommend_for_all(_ratings(spark, data_dir).persist())
+
+
+def history_for_smallest_users(ratings: DataFrame, n: int = TOP_N, users: int = SAMPLE_USERS,
+                               seed: int = SEED) -> DataFrame:
+    """Recommendations beside watched courses for the smallest user ids, any id range.
+
+    The dense id map preserves order, so the smallest mapped ids are the
+    smallest original ids.
+    """
+    usable, ids = with_int_users(ratings)
+    out = recommend_with_history_of(usable, fit_recommender(usable, seed), n, users)
+    if ids is None:
+        return out
+    out = out.withColumn("user_id", F.col("user_id").cast("int"))
+    return _restore_users(out, ids).select("user_id", "kind", "rank", "course_id", "score")
 
 
 def recommend_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations and watched courses for five viewers."""
-    ratings = _ratings(spark, data_dir).persist()
-    return recommend_with_history_of(ratings, fit_recommender(ratings))
+    return history_for_smallest_users(_ratings(spark, data_dir).persist())
 
 
 def recommendation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:

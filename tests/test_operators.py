@@ -73,3 +73,20 @@ def test_spread_only_thin_inputs(spark):
     assert relational.spread(thin, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(6)
     assert relational.spread(wide, 4).rdd.getNumPartitions() == 6
+
+
+def test_global_position_matches_window(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(rng.randint(0, 50), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "m INT, k INT")
+    order = [F.col("m").desc(), F.col("k").asc()]
+    got = sorted(tuple(r) for r in ordering.with_global_position(df, order, partitions=5).collect())
+    expect = sorted(tuple(r) for r in ordering.with_position(df, order).collect())
+    assert got == expect
+
+
+def test_dense_index(spark):
+    df = spark.createDataFrame([(5_000_000_000,), (7,), (5_000_000_000,), (-3,)], "u BIGINT")
+    got = {r.u: r.idx for r in ordering.dense_index(df, "u").collect()}
+    assert got == {-3: 0, 7: 1, 5_000_000_000: 2}
