@@ -16,7 +16,7 @@ from lectern.session import fresh_folder
 from lectern.sources.schemas import LOG_LINES
 from lectern.sources.streams import table_stream
 from lectern.streaming.runner import (latest_per_key, read_appended, run_to_end, start_append,
-                                      start_update)
+                                      start_update, state_partitions_for)
 
 WINDOW = "2 minutes"
 SLIDE = "5 seconds"
@@ -65,7 +65,8 @@ def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) ->
     the latest count of every window and level.
     """
     counts = level_window_counts_of(log_levels_of(lines))
-    run_to_end(start_update(counts, f"{folder}/sink", f"{folder}/checkpoint"))
+    run_to_end(start_update(counts, f"{folder}/sink", f"{folder}/checkpoint",
+                            state_partitions=state_partitions_for(spark)))
     return latest_per_key(spark, f"{folder}/sink", ["window_start", "level"],
                           ["window_end", "messages"]) \
         .select("window_start", "window_end", "level", "messages")
