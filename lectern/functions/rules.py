@@ -7,6 +7,7 @@ DataFrame code can call it by name.
 
 from __future__ import annotations
 
+import typing
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -72,12 +73,28 @@ def register_pass_rule(spark: SparkSession, name: str = PASS_RULE_NAME) -> str:
     return name
 
 
-def country_group(country: str | Column) -> Column:
+def country_group(country: str | Column, top: Sequence[str] = TOP_COUNTRIES,
+                  europe: Sequence[str] = EUROPEAN_COUNTRIES, europe_name: str = "EUROPE",
+                  other_name: str = "OTHER") -> Column:
     """Market group of a country code; exact matches only, NULL gives OTHER."""
     c = _c(country)
-    return (F.when(c.isin(TOP_COUNTRIES), c)
-            .when(c.isin(EUROPEAN_COUNTRIES), F.lit("EUROPE"))
-            .otherwise(F.lit("OTHER")))
+    return (F.when(c.isin(list(top)), c)
+            .when(c.isin(list(europe)), F.lit(europe_name))
+            .otherwise(F.lit(other_name)))
+
+
+def register_vectorized(spark: SparkSession, name: str, fn, return_type: str) -> str:
+    """Register a pandas function (Series in, Series out) under ``name``.
+
+    The function runs on Arrow batches, never row by row, and is callable by
+    name from SQL and from DataFrame code (``F.call_function(name, ...)``).
+    Prefer a SQL function or built-in expression when the rule can be
+    written as one; this is for logic that needs Python.
+    """
+    # resolve postponed (string) annotations so the Series types are visible
+    fn.__annotations__ = typing.get_type_hints(fn)
+    spark.udf.register(name, F.pandas_udf(fn, return_type))
+    return name
 
 
 def converted_label(payments_made: str | Column) -> Column:

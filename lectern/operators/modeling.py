@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,3 +150,12 @@ def fitted_stage(model: PipelineModel, kind: type):
         if isinstance(stage, kind):
             return stage
     raise LookupError(kind.__name__)
+
+
+def index_labels(indexed: DataFrame, index_col: str, labels: Sequence[str],
+                 label_col: str = "label_text") -> DataFrame:
+    """(index, label) for each distinct index, recovered with ``IndexToString``."""
+    distinct = indexed.select(F.col(index_col).cast("double").alias(index_col)).distinct()
+    back = IndexToString(inputCol=index_col, outputCol=label_col, labels=list(labels))
+    return back.transform(distinct).select(F.col(index_col).cast("int").alias(index_col),
+                                           label_col)

@@ -9,7 +9,7 @@ built-in expressions, so ingest is one code-generated scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import MONTH_NAMES, month_name, parse_log_time, utc_month_number
@@ -24,26 +24,23 @@ HEADER_PREFIX = "level,datetime"
 
 # ---------------------------------------------------------------- DataFrame layer
 
-def _comma(text: Column) -> Column:
-    return F.instr(text, ",")
+def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
+                   separator: str = ",") -> DataFrame:
+    """Header-free lines split at the first ``separator`` (``","`` or ``": "``).
 
-
-def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Header-free lines split at the first comma.
-
-    Columns: *keep, text (line without its trailing CR), has_comma, level
-    (text before the first comma, or the whole text without one) and
-    time_text (the rest, trimmed of ASCII whitespace).
+    Columns: *keep, text (line without its trailing CR), has_comma (the
+    separator occurs), level (text before the first separator, or the whole
+    text without one) and time_text (the rest, trimmed of ASCII whitespace).
     """
     text = drop_trailing_cr("line")
     staged = spread(lines).select(*keep, text.alias("text"))
     staged = staged.where(~F.startswith(F.col("text"), F.lit(HEADER_PREFIX)))
-    pos = _comma(F.col("text"))
+    pos = F.instr(F.col("text"), separator)
     return staged.select(
         *keep, "text", (pos > 0).alias("has_comma"),
-        F.when(pos > 0, F.substring_index(F.col("text"), ",", 1))
+        F.when(pos > 0, F.substring_index(F.col("text"), separator, 1))
          .otherwise(F.col("text")).alias("level"),
-        F.when(pos > 0, strip_ascii_whitespace(F.substr(F.col("text"), pos + 1)))
+        F.when(pos > 0, strip_ascii_whitespace(F.substr(F.col("text"), pos + len(separator))))
          .alias("time_text"))
 
 

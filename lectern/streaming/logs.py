@@ -22,16 +22,18 @@ WINDOW = "2 minutes"
 SLIDE = "5 seconds"
 
 
-def log_levels_of(lines: DataFrame) -> DataFrame:
+def log_levels_of(lines: DataFrame, separator: str = ",") -> DataFrame:
     """(line_id, level, received_at) of every non-header line.
 
-    level is the text before the first comma, or the whole line without one,
-    after removing one trailing carriage return.  Stateless, append-only.
+    level is the text before the first ``separator``, or the whole line
+    without one, after removing one trailing carriage return.  Stateless,
+    append-only.
     """
     text = drop_trailing_cr("line")
     staged = lines.select("line_id", text.alias("text"), "received_at")
     staged = staged.where(~F.startswith(F.col("text"), F.lit(HEADER_PREFIX)))
-    return staged.select("line_id", F.substring_index(F.col("text"), ",", 1).alias("level"),
+    return staged.select("line_id",
+                         F.substring_index(F.col("text"), separator, 1).alias("level"),
                          "received_at")
 
 

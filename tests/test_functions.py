@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,26 @@ def test_text_cleaning(spark):
     assert _one(spark, text.drop_trailing_cr(F.lit("x\r\r"))) == "x\r"
     assert _one(spark, text.strip_ascii_whitespace(F.lit("\t 2015-1-1 1:00:00 \r"))) == \
         "2015-1-1 1:00:00"
+
+
+def test_vectorized_registration_matches_native_rule(spark):
+    from lectern.functions.rules import (EUROPEAN_COUNTRIES, TOP_COUNTRIES, country_group,
+                                         register_vectorized)
+
+    def group(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda c: c if c in TOP_COUNTRIES else
+                         ("EUROPE" if c in EUROPEAN_COUNTRIES else "OTHER"))
+
+    name = register_vectorized(spark, "country_group_py", group, "string")
+    df = spark.createDataFrame([("GB",), ("EL",), ("GR",), ("gb",), (None,)], "country STRING")
+    native = [r.g for r in df.select(country_group("country").alias("g")).collect()]
+    by_name = [r.g for r in df.select(F.call_function(name, F.col("country")).alias("g")).collect()]
+    df.createOrReplaceTempView("countries_literal")
+    in_sql = [r.g for r in spark.sql(f"SELECT {name}(country) AS g FROM countries_literal").collect()]
+    assert native == by_name == in_sql == ["GB", "EUROPE", "OTHER", "OTHER", "OTHER"]
+
+
+def test_country_lists_are_parameters(spark):
+    from lectern.functions.rules import country_group
+    got = _one(spark, country_group(F.lit("GR"), europe=["GR"]))
+    assert got == "EUROPE"

@@ -56,3 +56,15 @@ def test_models_accuracy(spark, data_root, scale):
     report = [r.country_group for r in trials.country_index_of(df).orderBy("idx").collect()]
     assert list(indexer.labels) == report
     assert fit.rules.count() > 2
+
+
+def test_index_to_string_recovers_groups(spark, small_dir):
+    from pyspark.ml.feature import StringIndexer
+    from lectern.operators.modeling import index_labels
+    rows = trials.country_groups_of(trials._trials(spark, small_dir))
+    model = StringIndexer(inputCol="country_group", outputCol="idx").fit(rows)
+    back = {r.idx: r.label_text for r in index_labels(model.transform(rows), "idx",
+                                                       model.labels).collect()}
+    report = {r.idx: r.country_group for r in trials.country_index_of(
+        trials._trials(spark, small_dir)).collect()}
+    assert back == report
