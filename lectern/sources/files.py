@@ -92,8 +92,12 @@ def scan_csv_glob(spark: SparkSession, folder: str, pattern: str, schema: str |
 
 def scan_parquet_glob(spark: SparkSession, folder: str, pattern: str, schema: str | StructType,
                       columns: Iterable[str] | None = None) -> DataFrame:
-    """All Parquet files in ``folder`` whose names match ``pattern``, as one table."""
-    df = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    """Every Parquet file or folder in ``folder`` matching ``pattern``, as one table.
+
+    The pattern is a path glob, so a match may be a single file or a folder
+    of part files.
+    """
+    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}")
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -71,3 +71,16 @@ def test_parquet_declared_type_mismatch_fails(spark, scratch):
 def test_inline_lookup(spark):
     df = files.inline_table(spark, [(1, "One"), (2, "Two")], COURSE_TITLES)
     assert df.count() == 2 and df.dtypes == [("course_id", "int"), ("title", "string")]
+
+
+def test_tables_as_folders_of_parts(spark, scratch, small_dir):
+    """A table stored as a folder of part files reads like a single file."""
+    from lectern.plans import engagement
+    from lectern.streaming import logs as live_logs
+    for name in ("chapter_views", "log_lines"):
+        src = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        src.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    views = engagement.view_files_as_table(spark, scratch)
+    assert views.count() == spark.read.parquet(os.path.join(small_dir, "chapter_views.parquet")).count()
+    levels = live_logs.live_log_levels(spark, scratch)
+    assert levels.count() == live_logs.live_log_levels(spark, small_dir).count()
