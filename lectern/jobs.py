@@ -19,14 +19,15 @@ _MODULES = [engagement, keywords, logs, exams, houses, subscribers, trials, gym,
 _NAMES = {
     engagement: ["course_ranking", "course_completion", "course_completion_scores",
                  "chapter_counts_per_course", "distinct_chapter_views", "views_with_courses",
-                 "user_course_view_counts", "unscorable_views", "course_ratings_built",
+                 "user_course_view_counts", "unscorable_views", "course_reach",
+                 "course_ratings_built",
                  "user_course_matrix", "course_title_lookup", "view_files_as_table"],
     keywords: ["top_keywords", "keyword_counts", "subtitle_tokens", "subtitle_clean_lines",
                "common_words", "boring_word_hits", "raw_word_counts"],
     logs: ["log_file_ingest", "log_quarantine", "log_level_counts", "log_monthly_counts",
            "log_month_pivot"],
     exams: ["exam_pass_flags", "exam_top_grade_flags", "exam_typed_results", "exam_bad_numbers",
-            "exam_subject_stats", "exam_subject_year_pivot", "exam_modern_art_recent",
+            "exam_center_pass_rates", "exam_subject_stats", "exam_subject_year_pivot", "exam_modern_art_recent",
             "exam_distinct_years", "exam_pass_preview", "exam_score_roots", "exam_totals"],
     houses: ["house_describe", "house_price_correlations", "house_corr_matrix",
              "house_model_rows", "house_holdout_split", "house_feature_encoding",

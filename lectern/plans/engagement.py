@@ -150,6 +150,19 @@ def user_course_matrix_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .agg(F.first("proportion_watched")))
 
 
+def course_reach_of(views: DataFrame, chapters: DataFrame, finished_above: float = 0.9
+                    ) -> DataFrame:
+    """Per course: viewers, their mean completion ratio, and viewers who finished.
+
+    A viewer finished a course when their ratio is above ``finished_above``
+    (the top engagement band).
+    """
+    completion = course_completion_of(views, chapters)
+    return completion.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.avg("ratio").alias("mean_ratio"),
+        F.count(F.when(F.col("ratio") > finished_above, 1)).alias("finishers"))
+
+
 # ---------------------------------------------------------------- table layer
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +227,11 @@ def unscorable_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return unscorable_views_of(_views(spark, data_dir), _chapters(spark, data_dir))
 
 
+def course_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, mean completion and finishers per course."""
+    return course_reach_of(_views(spark, data_dir), _chapters(spark, data_dir))
+
+
 def course_ratings_built(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion percentages as recommender ratings."""
     return course_ratings_of(_views(spark, data_dir), _chapters(spark, data_dir))
@@ -299,3 +317,9 @@ SELECT user_id, course_id, 100.0 * ratio AS proportion_watched FROM r
 COURSE_TITLES_SQL = "SELECT course_id, title FROM course_titles"
 
 VIEW_FILES_SQL = "SELECT user_id, chapter_id FROM chapter_views"
+
+COURSE_REACH_SQL = _COMPLETION_CTES + """
+SELECT course_id, count(*)::BIGINT AS viewers, avg(ratio) AS mean_ratio,
+       count(*) FILTER (WHERE ratio > 0.9)::BIGINT AS finishers
+FROM r GROUP BY course_id
+"""

@@ -57,6 +57,18 @@ def top_grade_flags_of(results: DataFrame) -> DataFrame:
     return results.select(*COLUMNS, (F.col("grade") == F.lit("A+")).alias("top_grade"))
 
 
+def center_pass_rates_of(results: DataFrame) -> DataFrame:
+    """Per exam centre and subject: results, results with a pass verdict,
+    passes and the pass rate among those with a verdict."""
+    flagged = pass_flags_of(results)
+    agg = flagged.groupBy("exam_center_id", "subject").agg(
+        F.count(F.lit(1)).alias("results"), F.count("pass").alias("judged"),
+        F.count(F.when(F.col("pass"), 1)).alias("passed"))
+    return agg.select("exam_center_id", "subject", "results", "judged", "passed",
+                      F.try_divide(F.col("passed").cast("double"), F.col("judged"))
+                      .alias("pass_rate"))
+
+
 def subject_stats_of(results: DataFrame) -> DataFrame:
     """Highest, lowest and mean numeric score per exact subject."""
     scored = results.select("subject", strict_int("score").alias("score"))
@@ -140,6 +152,11 @@ def exam_typed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_results_of(_results(spark, data_dir))
 
 
+def exam_center_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass rate per exam centre and subject."""
+    return center_pass_rates_of(_results(spark, data_dir))
+
+
 def exam_subject_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max, min and mean score per subject."""
     return subject_stats_of(_results(spark, data_dir))
@@ -244,3 +261,12 @@ EXAM_BAD_NUMBERS_SQL = f"""
 SELECT * FROM exam_results
 WHERE {_bad_sql('year')} OR {_bad_sql('quarter')} OR {_bad_sql('score')}
 """
+
+EXAM_CENTER_PASS_RATES_SQL = f"""
+SELECT exam_center_id, subject, count(*)::BIGINT AS results, count(p)::BIGINT AS judged,
+       count(*) FILTER (WHERE p)::BIGINT AS passed,
+       CASE WHEN count(p) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE p))::DOUBLE / count(p) END AS pass_rate
+FROM (SELECT exam_center_id, subject, {_PASS_SQL} AS p FROM exam_results)
+GROUP BY exam_center_id, subject
+"""

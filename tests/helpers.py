@@ -23,7 +23,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -33,15 +33,20 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "__int__") and type(value).__name__ == "Decimal":
-        return round(float(value), 6)
+        return float(value)
     return value
 
 
+def _sort_key(row):
+    return tuple((v is None, str(type(v)),
+                  round(v, 6) if isinstance(v, float) else (v if v is not None else 0))
+                 for v in row)
+
+
 def normalised(rows, ordered: bool = False):
     out = [tuple(_norm(v) for v in row) for row in rows]
     if not ordered:
-        out.sort(key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0)
-                                     for v in r))
+        out.sort(key=_sort_key)
     return out
 
 

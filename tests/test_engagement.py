@@ -77,6 +77,7 @@ def test_matrix_cells(spark):
     (eng.user_course_view_counts, eng.USER_COURSE_VIEWS_SQL, False),
     (eng.unscorable_views, eng.UNSCORABLE_VIEWS_SQL, False),
     (eng.course_ratings_built, eng.COURSE_RATINGS_SQL, False),
+    (eng.course_reach, eng.COURSE_REACH_SQL, False),
     (eng.course_title_lookup, eng.COURSE_TITLES_SQL, False),
     (eng.view_files_as_table, eng.VIEW_FILES_SQL, False),
 ])

@@ -62,6 +62,7 @@ def test_strict_numbers(spark):
     (exams.exam_score_roots, exams.EXAM_SCORE_ROOTS_SQL, False),
     (exams.exam_totals, exams.EXAM_TOTALS_SQL, False),
     (exams.exam_bad_numbers, exams.EXAM_BAD_NUMBERS_SQL, False),
+    (exams.exam_center_pass_rates, exams.EXAM_CENTER_PASS_RATES_SQL, False),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, job, sql, ordered, scale):
