@@ -301,7 +301,7 @@ GROUP BY v.user_id, c.course_id
 """
 
 UNSCORABLE_VIEWS_SQL = """
-SELECT user_id, chapter_id, viewed_at,
+SELECT user_id, chapter_id, viewed_at AT TIME ZONE 'UTC' AS viewed_at,
        CASE WHEN user_id IS NULL THEN 'null_user'
             WHEN chapter_id IS NULL THEN 'null_chapter'
             ELSE 'unknown_chapter' END AS reason

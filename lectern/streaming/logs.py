@@ -90,7 +90,8 @@ def live_log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LEVELS_SQL = r"""
 SELECT line_id,
-       split_part(regexp_replace(line, '\r$', ''), ',', 1) AS level, received_at
+       split_part(regexp_replace(line, '\r$', ''), ',', 1) AS level,
+       received_at AT TIME ZONE 'UTC' AS received_at
 FROM log_lines
 WHERE NOT starts_with(regexp_replace(line, '\r$', ''), 'level,datetime')
 """
