@@ -17,7 +17,7 @@ chapter, are quarantined by :func:`unscorable_views` rather than scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.rules import SCORE_BANDS, score_band
@@ -54,9 +54,9 @@ def chapter_counts_of(chapters: DataFrame) -> DataFrame:
 
 def catalogue_with_totals(chapters: DataFrame) -> DataFrame:
     """(chapter_id, course_id, chapters_total): each chapter with its course's size."""
-    catalogue = chapter_catalogue(chapters)
-    totals = catalogue.groupBy("course_id").agg(F.count("chapter_id").alias("chapters_total"))
-    return catalogue.join(totals, "course_id").select("chapter_id", "course_id", "chapters_total")
+    per_course = Window.partitionBy("course_id")
+    return chapter_catalogue(chapters).select(
+        "chapter_id", "course_id", F.count("chapter_id").over(per_course).alias("chapters_total"))
 
 
 def views_with_courses_of(views: DataFrame, chapters: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ def run_log_levels(spark: SparkSession, lines: DataFrame, folder: str) -> DataFr
 
     Restarting with the same folder resumes from its checkpoint.
     """
-    run_to_end(start_append(log_levels_of(lines), f"{folder}/sink", f"{folder}/checkpoint"))
-    return read_appended(spark, f"{folder}/sink")
+    levels = log_levels_of(lines)
+    run_to_end(start_append(levels, f"{folder}/sink", f"{folder}/checkpoint"))
+    return read_appended(spark, f"{folder}/sink", levels.schema)
 
 
 def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) ->
     run_to_end(start_update(counts, f"{folder}/sink", f"{folder}/checkpoint",
                             state_partitions=state_partitions_for(spark)))
     return latest_per_key(spark, f"{folder}/sink", ["window_start", "level"],
-                          ["window_end", "messages"]) \
+                          ["window_end", "messages"], counts.schema) \
         .select("window_start", "window_end", "level", "messages")
 
 
