@@ -4,7 +4,8 @@ Raw lines look like ``LEVEL,yyyy-M-d H:mm:ss``.  Ingest strips one trailing
 carriage return, drops every header copy (one per concatenated file), splits
 at the first comma and parses the time strictly in UTC.  Lines that do not
 parse are quarantined with a reason rather than guessed at.  All parsing is
-built-in expressions, so ingest is one code-generated scan stage.
+built-in expressions evaluated once per line; an input read as only a few
+splits is first spread over the cores.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
                    separator: str = ",") -> DataFrame:
     """Header-free lines split at the first ``separator`` (``","`` or ``": "``).
 
-    Columns: *keep, text (line without its trailing CR), has_comma (the
-    separator occurs), level (text before the first separator, or the whole
+    Columns: *keep, text (line without its trailing CR), has_separator,
+    level (text before the first separator, or the whole
     text without one) and time_text (the rest, trimmed of ASCII whitespace).
     """
     text = drop_trailing_cr("line")
@@ -37,7 +38,7 @@ def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     staged = staged.where(~F.startswith(F.col("text"), F.lit(HEADER_PREFIX)))
     pos = F.instr(F.col("text"), separator)
     return staged.select(
-        *keep, "text", (pos > 0).alias("has_comma"),
+        *keep, "text", (pos > 0).alias("has_separator"),
         F.when(pos > 0, F.substring_index(F.col("text"), separator, 1))
          .otherwise(F.col("text")).alias("level"),
         F.when(pos > 0, strip_ascii_whitespace(F.substr(F.col("text"), pos + len(separator))))
@@ -62,10 +63,10 @@ def parse_log_lines_of(lines: DataFrame) -> DataFrame:
     (NULL when parsed, else 'no_comma' or 'bad_time').
     """
     rec = _with_log_time(log_records_of(lines, keep=("line_id", "line")),
-                         "line_id", "line", "level", "has_comma")
+                         "line_id", "line", "level", "has_separator")
     return rec.select(
         "line_id", "line", "level", "logged_at",
-        F.when(~F.col("has_comma"), F.lit("no_comma"))
+        F.when(~F.col("has_separator"), F.lit("no_comma"))
          .when(F.col("logged_at").isNull(), F.lit("bad_time")).alias("reason"))
 
 
@@ -102,7 +103,7 @@ def write_ingested_logs(lines: DataFrame, parsed_path: str, quarantine_path: str
 def level_counts_of(lines: DataFrame) -> DataFrame:
     """(level, messages) over lines with a comma; the date is not checked."""
     rec = log_records_of(lines, keep=())
-    return (rec.where(F.col("has_comma")).groupBy("level")
+    return (rec.where(F.col("has_separator")).groupBy("level")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -163,14 +164,14 @@ WITH l AS (
   SELECT line_id, line, regexp_replace(line, '\r$', '') AS text FROM log_lines),
 h AS (SELECT * FROM l WHERE NOT starts_with(text, 'level,datetime')),
 s AS (
-  SELECT line_id, line, text, strpos(text, ',') > 0 AS has_comma,
+  SELECT line_id, line, text, strpos(text, ',') > 0 AS has_separator,
          CASE WHEN strpos(text, ',') > 0 THEN split_part(text, ',', 1) ELSE text END AS level,
          regexp_replace(substr(text, strpos(text, ',') + 1),
                         '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS time_text
   FROM h),
 p AS (
-  SELECT line_id, level, has_comma,
-         CASE WHEN has_comma AND regexp_full_match(time_text,
+  SELECT line_id, level, has_separator,
+         CASE WHEN has_separator AND regexp_full_match(time_text,
               '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S') END AS logged_at
   FROM s),
@@ -180,7 +181,7 @@ ok AS (SELECT line_id, level, logged_at FROM p WHERE logged_at IS NOT NULL)
 LOG_FILE_INGEST_SQL = _LOG_CTES + "SELECT line_id, level, logged_at FROM ok"
 
 LOG_LEVEL_COUNTS_SQL = _LOG_CTES + """
-SELECT level, count(*)::BIGINT AS messages FROM s WHERE has_comma GROUP BY level
+SELECT level, count(*)::BIGINT AS messages FROM s WHERE has_separator GROUP BY level
 """
 
 LOG_MONTHLY_COUNTS_SQL = _LOG_CTES + """
@@ -196,6 +197,6 @@ LOG_MONTH_PIVOT_SQL = _LOG_CTES + "SELECT level, " + ", ".join(
     for m, name in enumerate(MONTH_NAMES, start=1)) + " FROM ok GROUP BY level"
 
 LOG_QUARANTINE_SQL = _LOG_CTES + """
-SELECT s.line_id, s.line, CASE WHEN NOT s.has_comma THEN 'no_comma' ELSE 'bad_time' END AS reason
+SELECT s.line_id, s.line, CASE WHEN NOT s.has_separator THEN 'no_comma' ELSE 'bad_time' END AS reason
 FROM s JOIN p ON s.line_id = p.line_id WHERE p.logged_at IS NULL
 """

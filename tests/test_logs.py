@@ -70,7 +70,7 @@ def test_matches_reference_sql(spark, data_root, job, sql, ordered, scale):
 def test_colon_separator(spark):
     # made-up log lines in the "LEVEL: time" layout
     df = _lines(spark, ["WARN: 2016-12-31 04:19:32", "ERROR: 2015-4-21 14:32:21", "no separator"])
-    rec = {r.line_id: (r.level, r.time_text, r.has_comma)
+    rec = {r.line_id: (r.level, r.time_text, r.has_separator)
            for r in logs.log_records_of(df, separator=": ").collect()}
     assert rec[0] == ("WARN", "2016-12-31 04:19:32", True)
     assert rec[2] == ("no separator", None, False)
