@@ -95,9 +95,18 @@ def clustering_points_of(gym: DataFrame) -> DataFrame:
                           vector_to_array("features").alias("features"))
 
 
-def _fit_and_score(points: DataFrame, k: int, seed: int) -> list[tuple]:
+def kmeans_assign(points: DataFrame, k: int, seed: int = SEED):
+    """Fit k-means on ``points`` (vector column ``vec``) and assign every point.
+
+    Returns the fitted model and the points with their ``cluster``.
+    """
     model = KMeans(k=k, seed=seed, featuresCol="vec", predictionCol="cluster").fit(points)
-    assigned = model.transform(points).select("features", "cluster")
+    return model, model.transform(points)
+
+
+def _fit_and_score(points: DataFrame, k: int, seed: int) -> list[tuple]:
+    _, assigned = kmeans_assign(points, k, seed)
+    assigned = assigned.select("features", "cluster")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("members")).collect()
     sil = silhouette_squared_euclidean(assigned, "features", "cluster").first().silhouette
     return [(k, int(r.cluster), int(r.members), sil) for r in sizes]

@@ -91,3 +91,15 @@ def test_gender_silhouette_brute_force(spark, small_dir):
 def test_profile_matches_sql(spark, data_root, scale):
     d = os.path.join(data_root, scale)
     assert_matches_sql(gym.gym_cluster_profile(spark, d), d, gym.GYM_CLUSTER_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("k", [2, 5, 8])
+def test_points_belong_to_nearest_centre(spark, small_dir, k):
+    points = gym.clustering_points_of(gym._gym(spark, small_dir))
+    model, assigned = gym.kmeans_assign(points, k)
+    centres = np.array(model.clusterCenters())
+    pdf = assigned.select("features", "cluster").toPandas()
+    x = np.vstack(pdf.features.to_numpy())
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    own = d[np.arange(len(x)), pdf.cluster.to_numpy()]
+    assert (own <= d.min(axis=1) + 1e-9).all()
