@@ -85,6 +85,7 @@ def with_global_position(df: DataFrame, order: Sequence[str | Column], name: str
     counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
                             .alias("_offset"))
+    # one offset row per partition: at most ``n`` rows, so the broadcast is bounded
     numbered = staged.join(F.broadcast(offsets), "_pid")
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name))
 

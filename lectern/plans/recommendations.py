@@ -100,6 +100,7 @@ def recommend_with_history_of(ratings: DataFrame, model: ALSModel, n: int = TOP_
     chosen = ratings.select("user_id").distinct().orderBy("user_id").limit(users)
     recs = _ranked(model.recommendForUserSubset(chosen, n), n).select(
         "user_id", F.lit("recommended").alias("kind"), "rank", "course_id", "score")
+    # ``chosen`` holds at most ``users`` rows (a limit), so broadcasting it is bounded
     watched = ratings.join(F.broadcast(chosen), "user_id", "left_semi").select(
         "user_id", F.lit("watched").alias("kind"), F.lit(None).cast("int").alias("rank"),
         "course_id", F.col("proportion_watched").alias("score"))
