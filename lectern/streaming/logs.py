@@ -1,6 +1,9 @@
 """Live server logs: levels as lines arrive, and counts in sliding windows.
 
-Lines are timed by their arrival (``received_at``).  The transformations are
+Lines are timed by their arrival (``received_at``).  Sliding counts are kept
+as five-second pane counts in the stream's state; each micro-batch re-totals
+only the two-minute windows its changed panes belong to, so a line is counted
+once rather than expanded into 24 windows.  The transformations are
 plain DataFrame functions, so the same code runs on a file replay, a socket
 feed or a batch table.
 """
@@ -9,17 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lectern.functions.text import drop_trailing_cr
 from lectern.plans.logs import HEADER_PREFIX
 from lectern.session import fresh_folder
 from lectern.sources.schemas import LOG_LINES
 from lectern.sources.streams import table_stream
-from lectern.streaming.runner import (latest_per_key, read_appended, run_to_end, start_append,
-                                      start_update, state_partitions_for)
+from lectern.streaming.panes import sliding_from_panes, window_starts_of_pane
+from lectern.streaming.runner import (latest_per_key, latest_rows, read_appended, run_to_end,
+                                      start_append, start_each_batch, state_partitions_for,
+                                      write_update)
 
 WINDOW = "2 minutes"
 SLIDE = "5 seconds"
+PANE_US = 5 * 1_000_000
+PANES_PER_WINDOW = 24
+WINDOW_COUNTS = StructType([StructField("window_start", TimestampType()),
+                            StructField("window_end", TimestampType()),
+                            StructField("level", StringType()),
+                            StructField("messages", LongType())])
 
 
 def log_levels_of(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -61,17 +73,60 @@ def run_log_levels(spark: SparkSession, lines: DataFrame, folder: str) -> DataFr
     return read_appended(spark, f"{folder}/sink", levels.schema)
 
 
+def level_pane_counts_of(levels: DataFrame, pane: str = SLIDE,
+                         watermark: str | None = None) -> DataFrame:
+    """(window_start, window_end, level, messages) per slide-long pane."""
+    return level_window_counts_of(levels, pane, pane, watermark)
+
+
+def window_updates_of(pane_log: DataFrame, updated: DataFrame,
+                      panes_per_window: int = PANES_PER_WINDOW,
+                      pane_us: int = PANE_US) -> DataFrame:
+    """Current counts of every window that contains an updated pane.
+
+    ``pane_log`` is the update log of pane counts (this batch included) and
+    ``updated`` the panes this batch changed.  Only panes within one window
+    length of the changed ones are read; the filter on the pane start is a
+    constant range, so Parquet statistics skip the rest of the log.
+    """
+    span = F.unix_micros(F.col("window_start"))
+    bounds = updated.agg(F.min(span).alias("lo"), F.max(span).alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return None
+    reach = (panes_per_window - 1) * pane_us
+    lo = F.timestamp_micros(F.lit(bounds.lo - reach))
+    hi = F.timestamp_micros(F.lit(bounds.hi + reach))
+    nearby = pane_log.where(F.col("window_start").between(lo, hi))
+    current = latest_rows(nearby, ["window_start", "level"], ["messages"])
+    windows = sliding_from_panes(current, panes_per_window, pane_us, "level", "messages")
+    touched = updated.select("level", F.explode(window_starts_of_pane(
+        F.col("window_start"), panes_per_window, pane_us)).alias("window_start")).distinct()
+    return windows.join(touched, ["window_start", "level"], "left_semi")
+
+
 def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Run the windowed level counts over ``lines`` into ``folder``.
 
-    Each micro-batch logs its updated window counts; the returned result is
-    the latest count of every window and level.
+    The stream keeps one count per five-second pane and level.  Each
+    micro-batch logs the panes it changed, then re-totals the windows that
+    contain them and logs those updated window counts.  The returned result
+    is the latest count of every window and level.
     """
-    counts = level_window_counts_of(log_levels_of(lines))
-    run_to_end(start_update(counts, f"{folder}/sink", f"{folder}/checkpoint",
-                            state_partitions=state_partitions_for(spark)))
-    return latest_per_key(spark, f"{folder}/sink", ["window_start", "level"],
-                          ["window_end", "messages"], counts.schema) \
+    panes = level_pane_counts_of(log_levels_of(lines))
+    pane_log, window_log = f"{folder}/panes", f"{folder}/windows"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        written = write_update(batch, pane_log, batch_id)
+        updates = window_updates_of(session.read.parquet(pane_log),
+                                    session.read.parquet(written))
+        if updates is not None:
+            write_update(updates, window_log, batch_id)
+
+    run_to_end(start_each_batch(panes, handle, f"{folder}/checkpoint",
+                                state_partitions=state_partitions_for(spark)))
+    return latest_per_key(spark, window_log, ["window_start", "level"],
+                          ["window_end", "messages"], WINDOW_COUNTS) \
         .select("window_start", "window_end", "level", "messages")
 
 
