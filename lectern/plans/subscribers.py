@@ -125,8 +125,8 @@ class TunedFit:
         self.model.write().overwrite().save(path)
 
 
-def _tune(estimator, evaluator, features: DataFrame, label_col: str, reg_params,
-          elastic_net_params, seed: int, parallelism: int):
+def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_params, seed: int,
+          parallelism: int):
     spark = features.sparkSession
     parts = with_part(features).persist()
     grid = (ParamGridBuilder().addGrid(estimator.regParam, list(reg_params))
@@ -152,8 +152,7 @@ def fit_views_forecast(features: DataFrame, reg_params=REG_PARAMS,
     """Tuned linear regression of next month's views."""
     lr = LinearRegression(featuresCol="features", labelCol="label")
     model, chosen, coef_df, scored = _tune(lr, RegressionEvaluator(metricName="r2"), features,
-                                           "label", reg_params, elastic_net_params, seed,
-                                           parallelism)
+                                           reg_params, elastic_net_params, seed, parallelism)
     metrics = regression_metrics(scored, by=["part"])
     return TunedFit(model, float(chosen.getRegParam()), float(chosen.getElasticNetParam()),
                     coef_df, metrics)
@@ -166,7 +165,7 @@ def fit_inactivity_model(features: DataFrame, reg_params=REG_PARAMS,
     labelled = features.withColumn("label", inactive_label("label").cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="binomial")
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    model, chosen, coef_df, scored = _tune(lr, evaluator, labelled, "label", reg_params,
+    model, chosen, coef_df, scored = _tune(lr, evaluator, labelled, reg_params,
                                            elastic_net_params, seed, parallelism)
     metrics = binary_metrics(scored, by=["part"])
     confusion = confusion_counts(scored, by=["part"])

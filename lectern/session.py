@@ -9,7 +9,6 @@ session and never replaced.  Only a local-mode session with the setting unset
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/lectern/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
