@@ -89,3 +89,13 @@ def test_ranking_on_odd_rows(spark, data_root):
     import os
     odd = os.path.join(data_root, "odd")
     assert_matches_sql(eng.course_ranking(spark, odd), odd, eng.COURSE_RANKING_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_and_scored_views_partition_the_table(spark, data_root, scale):
+    import os
+    d = os.path.join(data_root, scale)
+    views = eng._views(spark, d)
+    scored = eng.user_course_view_counts(spark, d).agg(F.sum("views")).first()[0]
+    quarantined = eng.unscorable_views(spark, d).count()
+    assert scored + quarantined == views.count()

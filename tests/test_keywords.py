@@ -57,3 +57,13 @@ def test_raw_words(spark):
 ])
 def test_matches_reference_sql(spark, small_dir, job, sql, ordered):
     assert_matches_sql(job(spark, small_dir), small_dir, sql, ordered=ordered)
+
+
+def test_top_ten_are_first_of_counts(spark, small_dir):
+    from pyspark.sql import functions as F
+    counts = kw.keyword_counts(spark, small_dir).orderBy(F.col("occurrences").desc(), "word")
+    first = [(r.word, r.occurrences) for r in counts.limit(10).collect()]
+    top = [(r.word, r.occurrences) for r in kw.top_keywords(spark, small_dir).collect()]
+    assert top == first
+    boring = {r.word for r in spark.read.parquet(f"{small_dir}/boring_words.parquet").collect()}
+    assert not boring & {w for w, _ in top}
