@@ -33,9 +33,11 @@ def sliding_from_panes(panes: DataFrame, panes_per_window: int, pane_us: int, ke
     i = 0 .. panes_per_window - 1.  Pane totals are partially aggregated
     before the shuffle on (window_start, key).
     """
-    expanded = panes.select(key, value, F.explode(window_starts_of_pane(
-        F.col("window_start"), panes_per_window, pane_us)).alias("start"))
-    totals = expanded.groupBy(F.col("start").alias("window_start"), key).agg(
+    expanded = panes.select(key, value, F.col("window_start").alias("pane_start"),
+                            F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1)))
+                            .alias("i"))
+    starts = shift(F.col("pane_start"), -F.col("i").cast("bigint") * F.lit(pane_us))
+    totals = expanded.groupBy(starts.alias("window_start"), key).agg(
         F.sum(value).cast("bigint").alias(value))
     return totals.select("window_start",
                          shift(F.col("window_start"), F.lit(panes_per_window * pane_us))
