@@ -159,3 +159,18 @@ def index_labels(indexed: DataFrame, index_col: str, labels: Sequence[str],
     back = IndexToString(inputCol=index_col, outputCol=label_col, labels=list(labels))
     return back.transform(distinct).select(F.col(index_col).cast("int").alias(index_col),
                                            label_col)
+
+
+def feature_names(df: DataFrame, col: str = "features") -> list[str]:
+    """Names of the slots of an assembled vector column, from its metadata.
+
+    Slots without a recorded name are called ``x<i>``.
+    """
+    attrs = df.schema[col].metadata.get("ml_attr", {})
+    size = attrs.get("num_attrs", 0)
+    names = {}
+    for group in attrs.get("attrs", {}).values():
+        for attr in group:
+            names[attr["idx"]] = attr.get("name", f"x{attr['idx']}")
+    size = max(size, max(names) + 1 if names else 0)
+    return [names.get(i, f"x{i}") for i in range(size)]

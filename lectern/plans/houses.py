@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from lectern.functions.hashing import md5_bucket
 from lectern.functions.numbers import safe_ratio
-from lectern.operators.modeling import (SEED, feature_pipeline, features_as_array,
-                                        fitted_stage, regression_metrics)
+from lectern.operators.modeling import (SEED, feature_names, feature_pipeline,
+                                        features_as_array, fitted_stage, regression_metrics)
 from lectern.operators.stats import corr_matrix, corr_with_target, describe_columns
 from lectern.sources.tables import read_table
 
@@ -135,8 +135,9 @@ def fit_house_price_model(houses: DataFrame, reg_params=REG_PARAMS,
                    "is_best BOOLEAN")
     chosen: LinearRegressionModel = tvs_model.bestModel
     metrics = regression_metrics(model.transform(parts), by=["part"])
+    names = feature_names(model.transform(parts.limit(1)))
     coef = [("intercept", float(chosen.intercept))] + [
-        (f"x{i}", float(v)) for i, v in enumerate(chosen.coefficients.toArray())]
+        (name, float(v)) for name, v in zip(names, chosen.coefficients.toArray())]
     coef_df = spark.createDataFrame(coef, "term STRING, coefficient DOUBLE")
     return HousePriceFit(model, grid_df, metrics, coef_df, float(chosen.getRegParam()),
                          float(chosen.getElasticNetParam()))

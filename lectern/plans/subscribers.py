@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from lectern.functions.hashing import md5_bucket
 from lectern.functions.rules import inactive_label
 from lectern.operators.modeling import (SEED, accuracy, binary_metrics, confusion_counts,
-                                        feature_pipeline, fitted_stage, label_rates,
-                                        regression_metrics)
+                                        feature_names, feature_pipeline, fitted_stage,
+                                        label_rates, regression_metrics)
 from lectern.operators.relational import lookup_join
 from lectern.sources.tables import read_table
 
@@ -138,10 +138,11 @@ def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_par
         .fit(parts.where(F.col("part") == "train"))
     chosen = fitted_stage(model, TrainValidationSplitModel).bestModel
     coefs = chosen.coefficients.toArray()
+    names = feature_names(model.transform(parts.limit(1)))
     rows = ([("reg_param", float(chosen.getRegParam())),
              ("elastic_net_param", float(chosen.getElasticNetParam())),
              ("intercept", float(chosen.intercept))]
-            + [(f"x{i}", float(v)) for i, v in enumerate(coefs)])
+            + [(name, float(v)) for name, v in zip(names, coefs)])
     coef_df = spark.createDataFrame(rows, "term STRING, coefficient DOUBLE")
     return model, chosen, coef_df, model.transform(parts)
 
