@@ -124,7 +124,11 @@ def fit_house_price_model(houses: DataFrame, reg_params=REG_PARAMS,
                                trainRatio=VALIDATION_TRAIN_RATIO, seed=seed,
                                parallelism=parallelism)
     pipeline = Pipeline(stages=encoding_pipeline().getStages() + [tvs])
-    model = pipeline.fit(train)
+    try:
+        model = pipeline.fit(train)
+    finally:
+        # the reports below are lazy and recompute from the tables if needed
+        parts.unpersist()
     tvs_model = fitted_stage(model, TrainValidationSplitModel)
     scores = list(tvs_model.validationMetrics)
     best = max(range(len(scores)), key=lambda i: scores[i])

@@ -152,7 +152,11 @@ def recommend_for_all(ratings: DataFrame, n: int = TOP_N, seed: int = SEED) -> D
 
 def course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five recommended courses for every rated viewer."""
-    return recommend_for_all(_ratings(spark, data_dir).persist())
+    ratings = _ratings(spark, data_dir).persist()
+    try:
+        return recommend_for_all(ratings)
+    finally:
+        ratings.unpersist()
 
 
 def history_for_smallest_users(ratings: DataFrame, n: int = TOP_N, users: int = SAMPLE_USERS,
@@ -172,9 +176,17 @@ def history_for_smallest_users(ratings: DataFrame, n: int = TOP_N, users: int =
 
 def recommend_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations and watched courses for five viewers."""
-    return history_for_smallest_users(_ratings(spark, data_dir).persist())
+    ratings = _ratings(spark, data_dir).persist()
+    try:
+        return history_for_smallest_users(ratings)
+    finally:
+        ratings.unpersist()
 
 
 def recommendation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommender RMSE on hashed holdout ratings."""
-    return holdout_error_of(_ratings(spark, data_dir).persist()).result
+    ratings = _ratings(spark, data_dir).persist()
+    try:
+        return holdout_error_of(ratings).result
+    finally:
+        ratings.unpersist()

@@ -134,8 +134,11 @@ def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_par
     tvs = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                                trainRatio=VALIDATION_TRAIN_RATIO, seed=seed,
                                parallelism=parallelism)
-    model = Pipeline(stages=encoding_pipeline().getStages() + [tvs]) \
-        .fit(parts.where(F.col("part") == "train"))
+    try:
+        model = Pipeline(stages=encoding_pipeline().getStages() + [tvs]) \
+            .fit(parts.where(F.col("part") == "train"))
+    finally:
+        parts.unpersist()
     chosen = fitted_stage(model, TrainValidationSplitModel).bestModel
     coefs = chosen.coefficients.toArray()
     names = feature_names(model.transform(parts.limit(1)))

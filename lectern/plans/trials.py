@@ -87,12 +87,15 @@ def fit_trial_models(trials: DataFrame, seed: int = SEED) -> TrialModels:
     rows = model_rows_of(trials).persist()
     train = rows.where(F.col("part") == "train")
     holdout = rows.where(F.col("part") == "holdout")
-    prep = Pipeline(stages=_features_pipeline()).fit(rows)
-    tree = Pipeline(stages=[prep, DecisionTreeClassifier(
-        maxDepth=MAX_DEPTH, seed=seed, labelCol="label", featuresCol="features")]).fit(train)
-    forest = Pipeline(stages=[prep, RandomForestClassifier(
-        maxDepth=MAX_DEPTH, numTrees=FOREST_TREES, seed=seed, labelCol="label",
-        featuresCol="features")]).fit(train)
+    try:
+        prep = Pipeline(stages=_features_pipeline()).fit(rows)
+        tree = Pipeline(stages=[prep, DecisionTreeClassifier(
+            maxDepth=MAX_DEPTH, seed=seed, labelCol="label", featuresCol="features")]).fit(train)
+        forest = Pipeline(stages=[prep, RandomForestClassifier(
+            maxDepth=MAX_DEPTH, numTrees=FOREST_TREES, seed=seed, labelCol="label",
+            featuresCol="features")]).fit(train)
+    finally:
+        rows.unpersist()
     scored = (tree.transform(holdout).select(F.lit("decision_tree").alias("model"), "label",
                                              "prediction")
               .unionByName(forest.transform(holdout)
