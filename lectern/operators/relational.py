@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that is ever copied to every executor.  A
-# lookup row here is a few ids or a short title, so this bounds a broadcast to
-# a few tens of megabytes.
-BROADCAST_ROW_LIMIT = 2_000_000
+# lookup row here is a few ids or a short title (under about 100 bytes), so
+# this bounds a broadcast to roughly 50 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
