@@ -113,16 +113,17 @@ def _fit_and_score(points: DataFrame, k: int, seed: int) -> list[tuple]:
 
 
 def kmeans_sweep_of(gym: DataFrame, ks=SWEEP_KS, seed: int = SEED,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int | None = None) -> DataFrame:
     """(k, cluster, members, silhouette) for each k, one cached feature set.
 
-    The fits are independent, so up to ``parallelism`` of them are submitted
-    at once; each is itself a distributed MLlib job over the cached points.
-    The result is a handful of rows per k.
+    The fits are independent, so up to ``parallelism`` of them (default:
+    all) are submitted at once; each is itself a distributed MLlib job over
+    the cached points.  The result is a handful of rows per k.
     """
+    ks = list(ks)
     points = clustering_points_of(gym).select("vec", "features").persist()
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or len(ks))) as pool:
             results = list(pool.map(lambda k: _fit_and_score(points, k, seed), ks))
     finally:
         points.unpersist()
