@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lectern.functions.hashing import md5_bucket
 from lectern.operators.ordering import dense_index, with_group_position
 from lectern.plans.engagement import course_ratings_of
+from lectern.session import checkpoint_root
 from lectern.sources.tables import read_table
 
 RANK = 10
@@ -176,17 +177,21 @@ def history_for_smallest_users(ratings: DataFrame, n: int = TOP_N, users: int =
 
 def recommend_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations and watched courses for five viewers."""
+    checkpoint_root(spark)
     ratings = _ratings(spark, data_dir).persist()
     try:
-        return history_for_smallest_users(ratings)
+        # a few rows: materialised so reading them later does not rebuild the ratings
+        return history_for_smallest_users(ratings).checkpoint(eager=True)
     finally:
         ratings.unpersist()
 
 
 def recommendation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommender RMSE on hashed holdout ratings."""
+    checkpoint_root(spark)
     ratings = _ratings(spark, data_dir).persist()
     try:
-        return holdout_error_of(ratings).result
+        # a few rows: materialised so reading them later does not rebuild the ratings
+        return holdout_error_of(ratings).result.checkpoint(eager=True)
     finally:
         ratings.unpersist()
