@@ -26,3 +26,12 @@ def test_ingest_logs(spark, tiny_dir, scratch):
     assert main(["ingest-logs", tiny_dir, p, q]) == 0
     assert spark.read.parquet(p).count() > 0
     assert set(spark.read.parquet(q).columns) == {"line_id", "line", "reason"}
+
+
+def test_quarantine_views(spark, tiny_dir, scratch):
+    path = os.path.join(scratch, "unscorable")
+    assert main(["quarantine-views", tiny_dir, path]) == 0
+    back = spark.read.parquet(path)
+    assert set(back.columns) == {"user_id", "chapter_id", "viewed_at", "reason"}
+    assert {r.reason for r in back.select("reason").distinct().collect()} <= {
+        "null_user", "null_chapter", "unknown_chapter"}
