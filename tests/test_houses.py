@@ -70,3 +70,23 @@ def test_encoding_keeps_unseen(spark, small_dir):
     enc = houses.house_feature_encoding(spark, small_dir)
     sizes = {r.n for r in enc.select(F.size("features").alias("n")).distinct().collect()}
     assert len(sizes) == 1
+
+
+def test_unseen_holdout_category_is_kept(spark):
+    import hashlib
+    from lectern.sources.schemas import HOUSES
+
+    def bucket(i):
+        return int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100
+
+    holdout_id = next(i for i in range(1, 500) if bucket(i) >= 80)
+    rows = []
+    for i in range(1, 200):
+        zipcode = 99999 if i == holdout_id else 98000 + i % 3
+        rows.append((i, "20240101T000000", 300000.0 + i, 3, 2.0, 1500 + i, 5000, 1.0, 0, 0,
+                     3, 7, 1200, 300, 1990, 0, zipcode, 47.5, -122.2, 1500, 5000))
+    df = spark.createDataFrame(rows, HOUSES)
+    enc = {r.id: r for r in houses.feature_encoding_of(df).collect()}
+    assert enc[holdout_id].part == "holdout"
+    sizes = {len(r.features) for r in enc.values()}
+    assert len(sizes) == 1
