@@ -74,3 +74,33 @@ def test_year_pivot_columns(spark, small_dir):
     df = exams.exam_subject_year_pivot(spark, small_dir)
     assert df.columns[0] == "subject"
     assert "2005_avg_score" in df.columns and "2014_stddev_score" in df.columns
+
+
+def test_year_pivot_matches_pandas(spark, small_dir):
+    import math
+    import re as _re
+
+    import pandas as pd
+
+    def strict(text):
+        if text is None:
+            return None
+        body = text.strip(" ")
+        return int(body) if _re.fullmatch(r"[+-]?[0-9]+", body) else None
+
+    raw = pd.read_parquet(os.path.join(small_dir, "exam_results.parquet"))
+    raw["y"] = raw.year.map(strict)
+    raw["s"] = raw.score.map(strict)
+    raw = raw[raw.y.notna()]
+    got = {r.subject: r.asDict() for r in exams.exam_subject_year_pivot(spark, small_dir).collect()}
+    for (subject, year), g in raw.groupby(["subject", "y"], dropna=False):
+        row = got[None if pd.isna(subject) else subject]
+        scores = g.s.dropna()
+        mean = row[f"{int(year)}_avg_score"]
+        if len(scores) == 0:
+            assert mean is None
+            continue
+        assert math.isclose(mean, round(scores.mean(), 2), abs_tol=0.011)
+        sd = row[f"{int(year)}_stddev_score"]
+        if len(scores) > 1:
+            assert math.isclose(sd, round(scores.std(ddof=1), 2), abs_tol=0.011)
