@@ -99,3 +99,18 @@ def test_quarantine_and_scored_views_partition_the_table(spark, data_root, scale
     scored = eng.user_course_view_counts(spark, d).agg(F.sum("views")).first()[0]
     quarantined = eng.unscorable_views(spark, d).count()
     assert scored + quarantined == views.count()
+
+
+def test_matrix_matches_ratings(spark, small_dir):
+    ratings = eng.course_ratings_built(spark, small_dir).toPandas()
+    wide = eng.user_course_matrix(spark, small_dir).toPandas().set_index("user_id")
+    expect = ratings.pivot(index="user_id", columns="course_id", values="proportion_watched")
+    assert set(wide.index) == set(expect.index)
+    for course in expect.columns:
+        got = wide[str(course)].reindex(expect.index)
+        both = got.notna() == expect[course].notna()
+        assert both.all()
+        assert ((got - expect[course]).abs().fillna(0) < 1e-9).all()
+    catalogue = {str(c) for c in spark.read.parquet(f"{small_dir}/chapters.parquet")
+                 .select("course_id").distinct().toPandas().course_id}
+    assert set(wide.columns) == catalogue
