@@ -103,3 +103,12 @@ def test_points_belong_to_nearest_centre(spark, small_dir, k):
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
     own = d[np.arange(len(x)), pdf.cluster.to_numpy()]
     assert (own <= d.min(axis=1) + 1e-9).all()
+
+
+def test_sweep_silhouette_brute_force(spark, small_dir):
+    raw = gym._gym(spark, small_dir)
+    sweep = {r.k: r.silhouette for r in gym.kmeans_sweep_of(raw, ks=[3]).collect()}
+    _, assigned = gym.kmeans_assign(gym.clustering_points_of(raw), 3)
+    pdf = assigned.select("features", "cluster").toPandas()
+    x = np.vstack(pdf.features.to_numpy())
+    assert sweep[3] == pytest.approx(_brute_silhouette(x, list(pdf.cluster)), rel=1e-6)
