@@ -68,3 +68,14 @@ def test_index_to_string_recovers_groups(spark, small_dir):
     report = {r.idx: r.country_group for r in trials.country_index_of(
         trials._trials(spark, small_dir)).collect()}
     assert back == report
+
+
+def test_rules_are_readable(spark, small_dir):
+    rules = trials.trial_tree_rules(spark, small_dir).toPandas()
+    assert set(rules.model) == {"decision_tree", "random_forest"}
+    for name, g in rules.groupby("model"):
+        lines = list(g.sort_values("line_no").rule)
+        assert any(line.strip().startswith("If (feature") for line in lines)
+        assert any("Predict:" in line for line in lines)
+    forest = rules[rules.model == "random_forest"].rule
+    assert sum(line.strip().startswith("Tree ") for line in forest) == trials.FOREST_TREES
