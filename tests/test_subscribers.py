@@ -72,3 +72,12 @@ def test_inactivity_model(spark, small_dir):
     assert m["holdout"].rows == n and m["holdout"].accuracy == pytest.approx(right / n)
     majority = max(sum(r.n for r in cm if r.label == c) for c in (0, 1)) / n
     assert m["holdout"].accuracy >= majority
+
+
+def test_forecast_coefficients_are_named(spark, small_dir):
+    fit = subs.fit_views_forecast(subs._features(spark, small_dir))
+    terms = [r.term for r in fit.coefficients.collect()]
+    assert terms[:7] == ["reg_param", "elastic_net_param", "intercept", "first_sub", "age",
+                         "all_time_views", "last_month_views"]
+    assert any(t.startswith("country_vec_") for t in terms)
+    assert fit.reg_param in subs.REG_PARAMS and fit.elastic_net_param in subs.ELASTIC_NET_PARAMS
