@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.tables import corpus_table, stored
+from lectern.llm.words import piece_count, pieces
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything that separates words: ASCII other than digits and letters.
@@ -24,11 +25,6 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOWS_PER_BLOCK = 50_000
 
 
-def _pieces(text: Column) -> Column:
-    """Words in their original case; an empty piece may stand at either end."""
-    return F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS)
-
-
 def _folded(text: Column) -> Column:
     """``text`` with A-Z lower-cased and all else kept."""
     return F.translate(text, UPPER, LOWER)
@@ -36,7 +32,7 @@ def _folded(text: Column) -> Column:
 
 def item_windows(items: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
     """``item_id, window`` for each distinct window of each item, words space-joined."""
-    words = F.filter(_pieces(_folded(F.col(text_col))), lambda w: w != "")
+    words = F.filter(pieces(_folded(F.col(text_col)), BETWEEN_WORDS), lambda w: w != "")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window_words + 1))
     return (items.select(F.col(id_col).alias("item_id"), words.alias("words"))
             .where(F.size("words") > 0)
@@ -66,7 +62,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str,
     words = windows.select("window", F.posexplode(F.split("window", " ")).alias("offset", "word"))
     words = words.withColumn("word", F.lower("word"))
     vocabulary = stored(words.select("word").distinct(), "vocabulary")
-    seen = docs.select(F.explode(_pieces(F.col(text_col))).alias("word")).select(
+    seen = docs.select(F.explode(pieces(F.col(text_col), BETWEEN_WORDS)).alias("word")).select(
         F.lower("word").alias("word"))
     counts = _all([seen.join(part, "word").groupBy("word").count()
                    for part in _blocks(vocabulary, "word", block)])
@@ -80,12 +76,13 @@ def window_matches(docs: DataFrame, windows: DataFrame, id_col: str, text_col: s
                    block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """``id, start, end, window`` for every place where a document holds a window."""
     prefixes = stored(rarest_words(docs, windows, text_col, block), "prefixes")
-    pieces = (docs.select(F.col(id_col).alias("id"), _pieces(F.col(text_col)).alias("pieces"))
-              .select("id", "pieces", F.posexplode("pieces").alias("at", "piece"))
-              .withColumn("word", F.lower("piece")))
+    seen = (docs.select(F.col(id_col).alias("id"),
+                        pieces(F.col(text_col), BETWEEN_WORDS).alias("pieces"))
+            .select("id", "pieces", F.posexplode("pieces").alias("at", "piece"))
+            .withColumn("word", F.lower("piece")))
     start, length = F.col("at") - F.col("offset"), F.col("length")
     text = _folded(F.array_join(F.slice("pieces", start + 1, length), " "))
-    return _all([pieces.join(part, "word")
+    return _all([seen.join(part, "word")
                  .where((start >= 0) & (start + length <= F.size("pieces")))
                  .where(text == F.col("window"))
                  .select("id", start.alias("start"), (start + length).alias("end"), "window")
@@ -118,11 +115,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = 10,
     held = (matches.select("id", "window").distinct().join(of_item, "window")
             .select("id", F.col("item_id").cast("string").alias("item")).distinct()
             .groupBy("id").agg(F.sort_array(F.collect_list("item")).alias("item_ids")))
-    pieces = _pieces(F.col(text_col))
-    sizes = docs.select(F.col(id_col).alias("id"), pieces.alias("pieces")).select(
-        "id", (F.size("pieces") - (F.element_at("pieces", 1) == "").cast("int")
-               - ((F.size("pieces") > 1) & (F.element_at("pieces", -1) == "")).cast("int"))
-        .cast("long").alias("n_words"))
+    sizes = (docs.select(F.col(id_col).alias("id"),
+                         pieces(F.col(text_col), BETWEEN_WORDS).alias("pieces"))
+             .select("id", piece_count(F.col("pieces")).alias("n_words")))
     return (sizes.join(hit.join(held, "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_words",
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
