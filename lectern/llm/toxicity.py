@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.tables import corpus_table
@@ -181,6 +181,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     return [tuple(r) for r in texts.orderBy(id_col).select("text", "label").collect()]
 
 
+def toxicity_score(text: Column, patterns: list[Pattern]) -> Column:
+    """The score of a text column."""
+    finder = stem_finder(patterns)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([toxicity(t, patterns, finder) for t in texts], dtype="float64")
+
+    return score(text)
+
+
 def score_toxicity(docs: DataFrame, patterns: list[Pattern], id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``id_col, score`` (0..1) for every row of ``docs``.
@@ -188,16 +199,15 @@ def score_toxicity(docs: DataFrame, patterns: list[Pattern], id_col: str = "doc_
     NULL and empty texts score 0, as does everything if there are no patterns.
     Other columns are ignored; an empty table gives no rows.
     """
-    finder = stem_finder(patterns)
+    return docs.select(id_col, toxicity_score(F.col(text_col), patterns).alias("score"))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([toxicity(t, patterns, finder) for t in texts], dtype="float64")
 
-    return docs.select(id_col, score(F.col(text_col)).alias("score"))
+def without_toxic(docs: DataFrame, patterns: list[Pattern], text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text scores below one half, all columns kept."""
+    return docs.where(toxicity_score(F.col(text_col), patterns) < 0.5)
 
 
-def is_held_out(id_col: str = "doc_id") -> F.Column:
+def is_held_out(id_col: str = "doc_id") -> Column:
     """Whether a document is kept out of learning: one in five, by a checksum of its id."""
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
 
