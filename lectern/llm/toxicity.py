@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm.tables import corpus_table
+from lectern.llm.tables import corpus_table, is_held_out
 
 #: Word classes that the transducers react to, in English, German, Spanish and French.
 NEGATIONS = frozenset("not never no nicht nie kein keine nunca jamás pas jamais".split())
@@ -207,11 +207,6 @@ def without_toxic(docs: DataFrame, patterns: list[Pattern], text_col: str = "tex
     return docs.where(toxicity_score(F.col(text_col), patterns) < 0.5)
 
 
-def is_held_out(id_col: str = "doc_id") -> Column:
-    """Whether a document is kept out of learning: one in five, by a checksum of its id."""
-    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
-
-
 def learned_patterns(spark: SparkSession, data_dir: str) -> list[Pattern]:
     """Patterns learned from the labelled documents of a folder that are not held out."""
     return learn_patterns(labelled_sample(corpus_table(spark, data_dir, "documents"),
