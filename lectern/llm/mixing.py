@@ -151,12 +151,16 @@ def mixed_documents(docs: DataFrame, weight: Column, share: float = 1.5, most: f
     is replaced).
     """
     copies = mix_copies(docs, weight, share, most, id_col, source_col, text_col).where("copies > 0")
-    decided = copies.select(F.struct("source", "id", "size").alias("unit_key"), "copies")
-    key = F.struct(F.col(source_col).alias("source"), F.col(id_col).alias("id"),
-                   piece_count(pieces(F.col(text_col))).alias("size"))
-    return (docs.join(decided, key == F.col("unit_key"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*dict.fromkeys([*docs.columns, "copy"])))
+    decided = copies.select(F.struct("source", "id").alias("of_row"), F.col("size").alias("of_size"),
+                            "copies")
+    # Counted before the join, which would otherwise count again for each comparison.
+    rows = docs.select(F.struct(*docs.columns).alias("row"),
+                       F.struct(F.col(source_col).alias("source"), F.col(id_col).alias("id"))
+                       .alias("key"), piece_count(pieces(F.col(text_col))).alias("size"))
+    times = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    return (rows.join(decided, (F.col("key") == F.col("of_row")) & (F.col("size") == F.col("of_size")))
+            .select("row", F.explode(times).alias("copy"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], "copy"))
 
 
 def weight_by_rank(*weights: float) -> Column:
