@@ -61,23 +61,6 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly partitioned input over the cluster's cores.
-
-    CPU-heavy row work (regular expressions, tokenising) on an input read as
-    one or two splits would otherwise run in one or two tasks.  Inputs that
-    already have enough partitions, as large tables do, pass through
-    without a shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without access to the underlying RDDs keep the plan as it is
-        return df
-    return df if current >= target else df.repartition(target)
-
-
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` holds at most ``limit`` rows.
 

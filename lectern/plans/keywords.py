@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import clean_text, has_visible, split_lines, split_on_space
 from lectern.operators.ordering import top_k
-from lectern.operators.relational import anti_join_words, semi_join_words, spread
+from lectern.operators.relational import anti_join_words, semi_join_words
 from lectern.session import checkpoint_root
 from lectern.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def clean_lines_of(subtitles: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     piece_no numbers the pieces of a text between line breaks from 1,
     counting blank pieces too.
     """
-    pieces = (spread(subtitles).where(F.col("text").isNotNull())
+    pieces = (subtitles.where(F.col("text").isNotNull())
               .select("line_id", *keep, F.posexplode(split_lines("text")).alias("pos", "piece")))
     cleaned = pieces.select("line_id", *keep, (F.col("pos") + 1).cast("int").alias("piece_no"),
                             clean_text("piece").alias("clean"))
@@ -43,11 +43,15 @@ def tokens_of(subtitles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return tokens.where(has_visible("token"))
 
 
+def _occurrences(subtitles: DataFrame) -> DataFrame:
+    """(word, occurrences), counted before any join so that it sees each word once."""
+    return (tokens_of(subtitles).groupBy(F.col("token").alias("word"))
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
 def keyword_counts_of(subtitles: DataFrame, boring: DataFrame) -> DataFrame:
     """(word, occurrences) of every token not on the stop list."""
-    words = tokens_of(subtitles).select(F.col("token").alias("word"))
-    kept = anti_join_words(words, boring)
-    return kept.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    return anti_join_words(_occurrences(subtitles), boring)
 
 
 def top_keywords_of(subtitles: DataFrame, boring: DataFrame, k: int = TOP_WORDS) -> DataFrame:
@@ -76,14 +80,12 @@ def common_words_of(subtitles: DataFrame, group: str = "course_id") -> DataFrame
 
 def boring_word_hits_of(subtitles: DataFrame, boring: DataFrame) -> DataFrame:
     """(word, occurrences) of stop-list words that occur in the subtitles."""
-    words = tokens_of(subtitles).select(F.col("token").alias("word"))
-    hits = semi_join_words(words, boring)
-    return hits.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    return semi_join_words(_occurrences(subtitles), boring)
 
 
 def raw_word_counts_of(subtitles: DataFrame, min_length: int = 2) -> DataFrame:
     """Counts of raw space-separated tokens of at least ``min_length`` characters."""
-    words = (spread(subtitles).where(F.col("text").isNotNull())
+    words = (subtitles.where(F.col("text").isNotNull())
              .select(F.explode(split_on_space("text")).alias("word")))
     return (words.where(F.char_length("word") >= min_length)
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))

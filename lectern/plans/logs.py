@@ -4,8 +4,7 @@ Raw lines look like ``LEVEL,yyyy-M-d H:mm:ss``.  Ingest strips one trailing
 carriage return, drops every header copy (one per concatenated file), splits
 at the first comma and parses the time strictly in UTC.  Lines that do not
 parse are quarantined with a reason rather than guessed at.  All parsing is
-built-in expressions evaluated once per line; an input read as only a few
-splits is first spread over the cores.
+built-in expressions evaluated once per line.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from lectern.functions.dates import MONTH_NAMES, month_name, parse_log_time, utc_month_number
 from lectern.functions.text import drop_trailing_cr, strip_ascii_whitespace
 from lectern.operators.ordering import with_position
-from lectern.operators.relational import spread
 from lectern.sources.files import write_table
 from lectern.sources.tables import read_table
 
@@ -34,7 +32,7 @@ def log_records_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",),
     text without one) and time_text (the rest, trimmed of ASCII whitespace).
     """
     text = drop_trailing_cr("line")
-    staged = spread(lines).select(*keep, text.alias("text"))
+    staged = lines.select(*keep, text.alias("text"))
     staged = staged.where(~F.startswith(F.col("text"), F.lit(HEADER_PREFIX)))
     pos = F.instr(F.col("text"), separator)
     return staged.select(
@@ -49,9 +47,8 @@ def _with_log_time(rec: DataFrame, *cols: str) -> DataFrame:
     """Add logged_at, parsed exactly once per row.
 
     The parse is produced by a one-element generator: a filter on a
-    generator's output cannot be copied below it, so the parse runs once,
-    after the input has been spread, instead of once in a pushed-down filter
-    and again in the projection.
+    generator's output cannot be copied below it, so the parse runs once
+    instead of once in a pushed-down filter and again in the projection.
     """
     return rec.select(*cols, F.explode(F.array(parse_log_time("time_text"))).alias("logged_at"))
 

@@ -68,13 +68,6 @@ def test_top_k_per_group(spark):
     assert got == [("a", 2, 2), ("a", 3, 1), ("b", 7, 1)]
 
 
-def test_spread_only_thin_inputs(spark):
-    thin = spark.range(100).coalesce(1)
-    assert relational.spread(thin, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert relational.spread(wide, 4).rdd.getNumPartitions() == 6
-
-
 def test_global_position_matches_window(spark):
     import random
     rng = random.Random(7)
