@@ -79,11 +79,21 @@ def _restore_users(df: DataFrame, ids: DataFrame | None) -> DataFrame:
     return df.join(back, "user_id").drop("user_id").withColumnRenamed("_original", "user_id")
 
 
-def _ranked(recs: DataFrame, n: int) -> DataFrame:
-    """Explode MLlib's per-user arrays and rank by score, ties by course_id."""
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.col("r.course_id").alias("course_id"),
-        F.col("r.rating").cast("double").alias("score"))
+def _ranked(recs: DataFrame, model: ALSModel, n: int) -> DataFrame:
+    """The ``n`` best courses of each user by score, ties by course_id.
+
+    MLlib cuts its arrays to ``n`` before ties are broken.  Courses with equal
+    factors tie for every user, so each one listed stands for all its equals,
+    of which the ``n`` smallest ids can matter.
+    """
+    equals = model.itemFactors.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    alike = equals.select(F.explode("ids").alias("listed"), F.slice("ids", 1, n).alias("ids"))
+    flat = (recs.select("user_id", F.explode("recommendations").alias("r"))
+            .join(alike, F.col("r.course_id") == F.col("listed"))
+            .select(F.col("user_id").cast("bigint").alias("user_id"),
+                    F.explode("ids").alias("course_id"),
+                    F.col("r.rating").cast("double").alias("score"))
+            .groupBy("user_id", "course_id").agg(F.max("score").alias("score")))
     ranked = with_group_position(flat, ["user_id"],
                                  [F.col("score").desc(), F.col("course_id").asc()], "rank")
     return ranked.where(F.col("rank") <= n).select("user_id", F.col("rank").cast("int"),
@@ -92,14 +102,14 @@ def _ranked(recs: DataFrame, n: int) -> DataFrame:
 
 def recommendations_of(model: ALSModel, n: int = TOP_N) -> DataFrame:
     """(user_id, rank, course_id, score): the n best courses of every user."""
-    return _ranked(model.recommendForAllUsers(n), n)
+    return _ranked(model.recommendForAllUsers(n), model, n)
 
 
 def recommend_with_history_of(ratings: DataFrame, model: ALSModel, n: int = TOP_N,
                               users: int = SAMPLE_USERS) -> DataFrame:
     """Recommendations beside watched courses for the ``users`` smallest ids."""
     chosen = ratings.select("user_id").distinct().orderBy("user_id").limit(users)
-    recs = _ranked(model.recommendForUserSubset(chosen, n), n).select(
+    recs = _ranked(model.recommendForUserSubset(chosen, n), model, n).select(
         "user_id", F.lit("recommended").alias("kind"), "rank", "course_id", "score")
     # ``chosen`` holds at most ``users`` rows (a limit), so broadcasting it is bounded
     watched = ratings.join(F.broadcast(chosen), "user_id", "left_semi").select(
