@@ -35,29 +35,36 @@ def kept_competitors(gym: DataFrame) -> DataFrame:
     return gym.dropna(subset=REQUIRED)
 
 
-def gender_encoding() -> list:
-    return [StringIndexer(inputCol="gender", outputCol="gender_idx",
-                          stringOrderType="frequencyDesc", handleInvalid="error"),
-            OneHotEncoder(inputCols=["gender_idx"], outputCols=["gender_vec"], dropLast=True)]
-
-
-def regression_pipeline() -> Pipeline:
+def gender_encoding(kept: DataFrame) -> tuple[list, list[str]]:
+    """Stages that encode gender, and the columns they give: one indicator fewer
+    than there are genders, so none for a single one."""
+    index = StringIndexer(inputCol="gender", outputCol="gender_idx",
+                          stringOrderType="frequencyDesc", handleInvalid="error")
+    if kept.select("gender").distinct().limit(2).count() < 2:
+        return [index], []
+    return [index, OneHotEncoder(inputCols=["gender_idx"], outputCols=["gender_vec"],
+                                 dropLast=True)], ["gender_vec"]
+
+
+def regression_pipeline(kept: DataFrame) -> Pipeline:
     """Gender encoding, then [age, height, weight, gender indicators...]."""
-    return Pipeline(stages=gender_encoding() + [
-        VectorAssembler(inputCols=["age", "height", "weight", "gender_vec"], outputCol="features")])
+    stages, gender = gender_encoding(kept)
+    return Pipeline(stages=stages + [
+        VectorAssembler(inputCols=["age", "height", "weight", *gender], outputCol="features")])
 
 
-def clustering_pipeline() -> Pipeline:
+def clustering_pipeline(kept: DataFrame) -> Pipeline:
     """Gender encoding, then [gender indicators..., age, height, weight, reps]."""
-    return Pipeline(stages=gender_encoding() + [
-        VectorAssembler(inputCols=["gender_vec", "age", "height", "weight", "no_of_reps"],
+    stages, gender = gender_encoding(kept)
+    return Pipeline(stages=stages + [
+        VectorAssembler(inputCols=[*gender, "age", "height", "weight", "no_of_reps"],
                         outputCol="features")])
 
 
 def feature_vectors_of(gym: DataFrame) -> DataFrame:
     """(competitor_id, label, features) with features as an array of doubles."""
     kept = kept_competitors(gym)
-    encoded = regression_pipeline().fit(kept).transform(kept)
+    encoded = regression_pipeline(kept).fit(kept).transform(kept)
     return encoded.select("competitor_id", F.col("no_of_reps").cast("double").alias("label"),
                           vector_to_array("features").alias("features"))
 
@@ -75,7 +82,7 @@ def fit_reps_regression(gym: DataFrame) -> RepsFit:
     kept = kept_competitors(gym).withColumn("label", F.col("no_of_reps").cast("double"))
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
                           elasticNetParam=0.0, solver="normal", fitIntercept=True)
-    model = Pipeline(stages=regression_pipeline().getStages() + [lr]).fit(kept)
+    model = Pipeline(stages=regression_pipeline(kept).getStages() + [lr]).fit(kept)
     lrm = fitted_stage(model, LinearRegressionModel)
     genders = list(fitted_stage(model, StringIndexerModel).labels)[:-1]
     names = ["age", "height", "weight"] + [f"gender={g}" for g in genders]
@@ -89,7 +96,7 @@ def fit_reps_regression(gym: DataFrame) -> RepsFit:
 def clustering_points_of(gym: DataFrame) -> DataFrame:
     """(competitor_id, gender, vec, features): clustering inputs, unscaled."""
     kept = kept_competitors(gym)
-    encoded = clustering_pipeline().fit(kept).transform(kept)
+    encoded = clustering_pipeline(kept).fit(kept).transform(kept)
     return encoded.select("competitor_id", "gender", "age", "height", "weight", "no_of_reps",
                           F.col("features").alias("vec"),
                           vector_to_array("features").alias("features"))

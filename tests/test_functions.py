@@ -61,7 +61,7 @@ def test_month_names(spark):
 @pytest.mark.parametrize("raw,expect", [
     ("73", 73), (" 73", 73), ("73 ", 73), ("+5", 5), ("-12", -12), ("2147483647", 2147483647),
     ("2147483648", None), ("73.5", None), ("absent", None), ("", None), ("\t73", None),
-    ("1e3", None), ("٣", None),
+    ("1e3", None), ("٣", None), ("73\n", None), ("73\r", None),
 ])
 def test_strict_int(spark, raw, expect):
     assert _one(spark, numbers.strict_int(F.lit(raw))) == expect

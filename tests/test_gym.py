@@ -112,3 +112,12 @@ def test_sweep_silhouette_brute_force(spark, small_dir):
     pdf = assigned.select("features", "cluster").toPandas()
     x = np.vstack(pdf.features.to_numpy())
     assert sweep[3] == pytest.approx(_brute_silhouette(x, list(pdf.cluster)), rel=1e-6)
+
+
+def test_single_gender(spark):
+    rows = [(i, "F", 20 + i % 9, 160 + i % 7, 50 + i % 5, 30 + i % 11) for i in range(60)]
+    people = spark.createDataFrame(rows, "competitor_id bigint, gender string, age int, height int, "
+                                         "weight int, no_of_reps int")
+    assert gym.gender_silhouette_of(people).first().silhouette is None
+    assert all(len(r.features) == 3 for r in gym.feature_vectors_of(people).collect())
+    assert gym.fit_reps_regression(people).coefficients.count() == 4

@@ -13,7 +13,7 @@ from lectern.plans import keywords as kw
 SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
-NUMBERISH = st.text(alphabet=" +-0123456789.aé\t", max_size=12)
+NUMBERISH = st.text(alphabet=" +-0123456789.aé\t\n\r", max_size=12)
 TEXTISH = st.text(alphabet=st.sampled_from(list("ab Zé'9-\t\r\n.\x0b\x0cÇ ")), max_size=40)
 
 
