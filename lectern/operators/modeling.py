@@ -26,14 +26,23 @@ def holdout_part(key_text: Column, train_below: int) -> Column:
     return F.when(md5_bucket(key_text) < train_below, F.lit("train")).otherwise(F.lit("holdout"))
 
 
+NO_CATEGORY = "(none)"  # stands for NULL, so that it is a category of its own
+
+
+def name_null_categories(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """``df`` with NULLs of its text categories replaced by ``NO_CATEGORY``."""
+    texts = [c for c in categorical if df.schema[c].dataType.typeName() == "string"]
+    return df.fillna(NO_CATEGORY, texts) if texts else df
+
+
 def category_stages(categorical: Sequence[str], handle_invalid: str = "keep",
                     one_hot: bool = True, suffix_index: str = "_idx",
                     suffix_vec: str = "_vec") -> list:
     """Indexer (and one-hot encoder) stages for the categorical columns.
 
     Indices follow falling frequency, ties in string order.  With
-    ``handle_invalid='keep'`` NULL and unseen values share one extra index,
-    which the dropLast one-hot encoding turns into all zeros.
+    ``handle_invalid='keep'`` NULL and unseen values share one extra index; see
+    ``name_null_categories`` for telling them apart.
     """
     if not categorical:
         return []
@@ -174,3 +183,21 @@ def feature_names(df: DataFrame, col: str = "features") -> list[str]:
             names[attr["idx"]] = attr.get("name", f"x{attr['idx']}")
     size = max(size, max(names) + 1 if names else 0)
     return [names.get(i, f"x{i}") for i in range(size)]
+
+
+def coefficient_terms(names: Sequence[str], categorical: Sequence[str]) -> list[str]:
+    """Slot names as readable terms: ``country=GB`` for a category, ``country`` for NULL."""
+    terms = []
+    for name in names:
+        column = next((c for c in categorical if name.startswith(f"{c}_vec_")), None)
+        value = name[len(column) + len("_vec_"):] if column else None
+        terms.append(name if column is None else column if value == NO_CATEGORY
+                     else f"{column}={value}")
+    return terms
+
+
+def learned_coefficients(fit) -> DataFrame:
+    """(term, coefficient, reg_param, elastic_net_param) of a tuned fit."""
+    terms = fit.coefficients.where(~F.col("term").isin("reg_param", "elastic_net_param"))
+    return terms.withColumns({"reg_param": F.lit(fit.reg_param),
+                              "elastic_net_param": F.lit(fit.elastic_net_param)})

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from lectern.functions.hashing import md5_bucket
 from lectern.functions.numbers import safe_ratio
-from lectern.operators.modeling import (SEED, feature_names, feature_pipeline,
-                                        features_as_array, fitted_stage, regression_metrics)
+from lectern.operators.modeling import (SEED, coefficient_terms, feature_names,
+                                        feature_pipeline, features_as_array, fitted_stage,
+                                        learned_coefficients, regression_metrics)
 from lectern.operators.stats import corr_matrix, corr_with_target, describe_columns
 from lectern.sources.tables import read_table
 
@@ -139,7 +140,7 @@ def fit_house_price_model(houses: DataFrame, reg_params=REG_PARAMS,
                    "is_best BOOLEAN")
     chosen: LinearRegressionModel = tvs_model.bestModel
     metrics = regression_metrics(model.transform(parts), by=["part"])
-    names = feature_names(model.transform(parts.limit(1)))
+    names = coefficient_terms(feature_names(model.transform(parts.limit(1))), CATEGORICAL_FEATURES)
     coef = [("intercept", float(chosen.intercept))] + [
         (name, float(v)) for name, v in zip(names, chosen.coefficients.toArray())]
     coef_df = spark.createDataFrame(coef, "term STRING, coefficient DOUBLE")
@@ -193,6 +194,11 @@ def house_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_house_price_model(_houses(spark, data_dir)).metrics
 
 
+def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen parameters, intercept and coefficients of the tuned house-price model."""
+    return learned_coefficients(fit_house_price_model(_houses(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 HOUSE_DESCRIBE_SQL = " UNION ALL ".join(

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from lectern.functions.hashing import md5_bucket
 from lectern.functions.rules import inactive_label
-from lectern.operators.modeling import (SEED, accuracy, binary_metrics, confusion_counts,
-                                        feature_names, feature_pipeline, fitted_stage,
-                                        label_rates, regression_metrics)
+from lectern.operators.modeling import (SEED, accuracy, binary_metrics, coefficient_terms,
+                                        confusion_counts, feature_names, feature_pipeline,
+                                        fitted_stage, label_rates, learned_coefficients,
+                                        name_null_categories, regression_metrics)
 from lectern.operators.relational import lookup_join
 from lectern.sources.tables import read_table
 
@@ -128,7 +129,7 @@ class TunedFit:
 def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_params, seed: int,
           parallelism: int):
     spark = features.sparkSession
-    parts = with_part(features).persist()
+    parts = with_part(name_null_categories(features, CATEGORICAL_FEATURES)).persist()
     grid = (ParamGridBuilder().addGrid(estimator.regParam, list(reg_params))
             .addGrid(estimator.elasticNetParam, list(elastic_net_params)).build())
     tvs = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
@@ -141,7 +142,7 @@ def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_par
         parts.unpersist()
     chosen = fitted_stage(model, TrainValidationSplitModel).bestModel
     coefs = chosen.coefficients.toArray()
-    names = feature_names(model.transform(parts.limit(1)))
+    names = coefficient_terms(feature_names(model.transform(parts.limit(1))), CATEGORICAL_FEATURES)
     rows = ([("reg_param", float(chosen.getRegParam())),
              ("elastic_net_param", float(chosen.getElasticNetParam())),
              ("intercept", float(chosen.intercept))]
@@ -213,6 +214,22 @@ def inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_inactivity_model(_features(spark, data_dir)).metrics
 
 
+def views_forecast_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen parameters, intercept and coefficients of the views forecast."""
+    return learned_coefficients(fit_views_forecast(_features(spark, data_dir)))
+
+
+def inactivity_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen parameters, intercept and coefficients of the inactivity classifier."""
+    return learned_coefficients(fit_inactivity_model(_features(spark, data_dir)))
+
+
+def inactivity_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout subscribers by what they did and what the classifier predicted."""
+    confusion = fit_inactivity_model(_features(spark, data_dir)).confusion
+    return confusion.where("part = 'holdout'").drop("part")
+
+
 def inactivity_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the fixed inactivity rule."""
     return confusion_counts(rule_predictions_of(_features(spark, data_dir)))

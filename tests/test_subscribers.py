@@ -79,5 +79,6 @@ def test_forecast_coefficients_are_named(spark, small_dir):
     terms = [r.term for r in fit.coefficients.collect()]
     assert terms[:7] == ["reg_param", "elastic_net_param", "intercept", "first_sub", "age",
                          "all_time_views", "last_month_views"]
-    assert any(t.startswith("country_vec_") for t in terms)
+    assert any(t.startswith("country=") for t in terms)
+    assert "country" in terms  # NULL is a category of its own
     assert fit.reg_param in subs.REG_PARAMS and fit.elastic_net_param in subs.ELASTIC_NET_PARAMS
