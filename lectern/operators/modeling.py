@@ -123,25 +123,25 @@ def label_rates(predictions: DataFrame, label: str = "label",
                 prediction: str = "prediction") -> DataFrame:
     """(label, tpr, fpr, precision) per class that occurs as a label.
 
-    Built from the confusion counts (at most one row per label and
-    prediction pair), so the per-class step works on a tiny table.
+    The confusion counts, at most one per label and prediction pair, are
+    gathered in one row, so the predictions are read once.
     """
-    cm = confusion_counts(predictions, label, prediction)
-    classes = cm.select("label").distinct()
-    all_n = cm.agg(F.sum("n")).scalar()
-    per_label = cm.groupBy("label").agg(F.sum("n").alias("label_n"))
-    per_pred = cm.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("pred_n"))
-    hits = cm.where(F.col("label") == F.col("prediction")).select("label", F.col("n").alias("tp"))
-    t = (classes.join(per_label, "label", "left").join(per_pred, "label", "left")
-         .join(hits, "label", "left"))
-    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
-    pred_n = F.coalesce(F.col("pred_n"), F.lit(0))
-    fp = pred_n - F.coalesce(F.col("tp"), F.lit(0))
-    negatives = all_n - F.col("label_n")
-    return t.select("label",
-                    F.try_divide(tp, F.col("label_n")).alias("tpr"),
-                    F.try_divide(fp.cast("double"), negatives).alias("fpr"),
-                    F.try_divide(tp, pred_n).alias("precision"))
+    cells = confusion_counts(predictions, label, prediction).agg(
+        F.collect_list(F.struct("label", "prediction", "n")).alias("cells"))
+    of_label = cells.select("cells", F.explode(F.array_distinct("cells.label")).alias("label"))
+
+    def total(condition) -> Column:
+        return F.aggregate(F.filter("cells", condition), F.lit(0).cast("long"),
+                           lambda so_far, cell: so_far + cell["n"])
+
+    here = F.col("label")
+    right = total(lambda c: (c["label"] == here) & (c["prediction"] == here))
+    wrong = total(lambda c: (c["label"] != here) & (c["prediction"] == here))
+    return of_label.select(
+        "label",
+        F.try_divide(right, total(lambda c: c["label"] == here)).alias("tpr"),
+        F.try_divide(wrong, total(lambda c: c["label"] != here)).alias("fpr"),
+        F.try_divide(right, right + wrong).alias("precision"))
 
 
 def accuracy(predictions: DataFrame, label: str = "label",
