@@ -5,6 +5,7 @@
     python -m lectern run keyword_counts /data/platform --output /out/keywords
     python -m lectern ingest-logs /data/platform /out/logs_parsed /out/logs_quarantine
     python -m lectern quarantine-views /data/platform /out/unscorable_views
+    python -m lectern report-hours /data/arriving_view_records /out/hours --every "1 minute"
 
 The data folder holds one ``<table>.parquet`` per table.  Without
 ``--master`` the session uses whatever spark-submit or the environment sets.
@@ -41,6 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     quarantine = sub.add_parser("quarantine-views", help="write unscorable chapter views")
     quarantine.add_argument("data_dir")
     quarantine.add_argument("path")
+    hours = sub.add_parser("report-hours", help="send trailing-hour viewing totals until stopped")
+    hours.add_argument("records_path", help="folder in which Parquet files of view records arrive")
+    hours.add_argument("folder", help="where reports and the job's progress are kept")
+    hours.add_argument("--every", default="1 minute", help="time between looks for new records")
+    hours.add_argument("--once", action="store_true", help="stop when all present records are read")
     args = parser.parse_args(argv)
 
     from lectern.jobs import JOBS, describe
@@ -65,6 +71,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "quarantine-views":
         from lectern.plans.engagement import unscorable_views, write_quarantine
         write_quarantine(unscorable_views(spark, args.data_dir), args.path)
+    elif args.command == "report-hours":
+        from lectern.sources.schemas import VIEW_RECORDS
+        from lectern.sources.streams import FILES_PER_BATCH, file_stream
+        from lectern.streaming.hour_reports import start_hour_reports
+        records = file_stream(spark, args.records_path, VIEW_RECORDS,
+                              max_files_per_trigger=FILES_PER_BATCH)
+        start_hour_reports(records, args.folder, processing_time=None if args.once else args.every,
+                           available_now=args.once).awaitTermination()
     return 0
 
 

@@ -10,7 +10,7 @@ feed or a batch table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -28,10 +28,13 @@ WINDOW = "2 minutes"
 SLIDE = "5 seconds"
 PANE_US = 5 * 1_000_000
 PANES_PER_WINDOW = 24
+HOUR_US = 3_600 * 1_000_000
 WINDOW_COUNTS = StructType([StructField("window_start", TimestampType()),
                             StructField("window_end", TimestampType()),
                             StructField("level", StringType()),
                             StructField("messages", LongType())])
+PANES = ("window_start TIMESTAMP, window_end TIMESTAMP, level STRING, messages BIGINT, "
+         "batch_id BIGINT, hour INT")
 
 
 def log_levels_of(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -79,24 +82,38 @@ def level_pane_counts_of(levels: DataFrame, pane: str = SLIDE,
     return level_window_counts_of(levels, pane, pane, watermark)
 
 
+def with_hour(panes: DataFrame) -> DataFrame:
+    """Panes with the number of their hour, by which the pane log is stored."""
+    return panes.withColumn("hour", hour_number(F.unix_micros("window_start")))
+
+
+def hour_number(micros: Column) -> Column:
+    """Whole hours since 1970 of a time in microseconds."""
+    return F.floor(micros / HOUR_US).cast("int")
+
+
+def panes_near(pane_log: DataFrame, updated: DataFrame, reach_us: int) -> DataFrame:
+    """Logged panes of the hours that lie within ``reach_us`` of an updated pane.
+
+    Only the numbers of these hours reach the driver.  The log has a folder for
+    each hour, so one late line does not cause all hours up to now to be read.
+    """
+    start = F.unix_micros("window_start")
+    hours = updated.select(F.explode(F.array(
+        hour_number(start - reach_us), hour_number(start), hour_number(start + reach_us)))
+        .alias("hour")).distinct().collect()
+    return pane_log.where(F.col("hour").isin([row.hour for row in hours]))
+
+
 def window_updates_of(pane_log: DataFrame, updated: DataFrame,
                       panes_per_window: int = PANES_PER_WINDOW,
                       pane_us: int = PANE_US) -> DataFrame:
     """Current counts of every window that contains an updated pane.
 
     ``pane_log`` is the update log of pane counts (this batch included) and
-    ``updated`` the panes this batch changed.  Only panes within one window
-    length of the changed ones are read; the filter on the pane start is a
-    constant range, so Parquet statistics skip the rest of the log.
+    ``updated`` the panes this batch changed.
     """
-    span = F.unix_micros(F.col("window_start"))
-    bounds = updated.agg(F.min(span).alias("lo"), F.max(span).alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        return None
-    reach = (panes_per_window - 1) * pane_us
-    lo = F.timestamp_micros(F.lit(bounds.lo - reach))
-    hi = F.timestamp_micros(F.lit(bounds.hi + reach))
-    nearby = pane_log.where(F.col("window_start").between(lo, hi))
+    nearby = panes_near(pane_log, updated, (panes_per_window - 1) * pane_us)
     current = latest_rows(nearby, ["window_start", "level"], ["messages"])
     windows = sliding_from_panes(current, panes_per_window, pane_us, "level", "messages")
     touched = updated.select("level", F.explode(window_starts_of_pane(
@@ -117,11 +134,10 @@ def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        written = write_update(batch, pane_log, batch_id)
-        updates = window_updates_of(session.read.parquet(pane_log),
-                                    session.read.parquet(written))
-        if updates is not None:
-            write_update(updates, window_log, batch_id)
+        written = write_update(with_hour(batch), pane_log, batch_id, ["hour"])
+        changed = session.read.schema(PANES).parquet(written)
+        write_update(window_updates_of(session.read.schema(PANES).parquet(pane_log), changed),
+                     window_log, batch_id)
 
     run_to_end(start_each_batch(panes, handle, f"{folder}/checkpoint",
                                 state_partitions=state_partitions_for(spark)))

@@ -6,6 +6,7 @@ import os
 
 from lectern.__main__ import main
 from lectern.jobs import JOBS
+from lectern.streaming.hour_reports import sent_reports
 
 
 def test_list(capsys):
@@ -28,6 +29,14 @@ def test_ingest_logs(spark, tiny_dir, scratch):
     assert set(spark.read.parquet(q).columns) == {"line_id", "line", "reason"}
 
 
+def test_report_hours(spark, tiny_dir, scratch):
+    records = os.path.join(scratch, "records")
+    spark.read.parquet(f"{tiny_dir}/view_records.parquet").write.parquet(records)
+    assert main(["report-hours", records, os.path.join(scratch, "hours"), "--once"]) == 0
+    sent = sent_reports(spark, os.path.join(scratch, "hours"))
+    assert sent.count() > 0 and sent.where("seconds_watched % 5 != 0").isEmpty()
+
+
 def test_quarantine_views(spark, tiny_dir, scratch):
     path = os.path.join(scratch, "unscorable")
     assert main(["quarantine-views", tiny_dir, path]) == 0
