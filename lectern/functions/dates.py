@@ -50,6 +50,12 @@ def utc_month_number(col: str | Column) -> Column:
     return F.month(utc_wall_clock(col))
 
 
+def utc_week_start(col: str | Column) -> Column:
+    """The Monday of a timestamp's week, as a date, in UTC."""
+    days = F.floor(F.unix_micros(_c(col)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
+
+
 def month_name(month_number: str | Column) -> Column:
     """English full month name of a month number 1..12."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])

@@ -9,11 +9,11 @@ keeps even the most frequent word (a third of all tokens) cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.text import clean_text, has_visible, split_lines, split_on_space
-from lectern.operators.ordering import top_k
+from lectern.operators.ordering import top_k, top_k_per_group
 from lectern.operators.relational import anti_join_words, semi_join_words
 from lectern.session import checkpoint_root
 from lectern.sources.tables import read_table
@@ -78,6 +78,26 @@ def common_words_of(subtitles: DataFrame, group: str = "course_id") -> DataFrame
     return per_word.where(F.col("groups") == groups.scalar()).select("word")
 
 
+def course_keywords_of(subtitles: DataFrame, boring: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """(course_id, rank, word, occurrences, courses, score): words that tell courses apart.
+
+    A word scores its occurrences in the course times the logarithm of all
+    courses per course that uses it; words of every course score nothing and
+    are left out.  Ties go to the word that sorts first.
+    """
+    checkpoint_root(subtitles.sparkSession)
+    # word counts, far fewer than words, are read twice
+    counts = anti_join_words(
+        tokens_of(subtitles, keep=("course_id",)).groupBy("course_id", F.col("token").alias("word"))
+        .agg(F.count("*").alias("occurrences")), boring).checkpoint(eager=True)
+    total = counts.agg(F.count_distinct("course_id")).scalar()
+    scored = (counts.withColumn("courses", F.count("*").over(Window.partitionBy("word")))
+              .withColumn("total", total).where("courses < total")
+              .withColumn("score", F.col("occurrences") * F.ln(F.col("total") / F.col("courses"))))
+    ranked = top_k_per_group(scored, ["course_id"], [F.round("score", 9).desc(), F.col("word").asc()], k)
+    return ranked.select("course_id", F.col("rank").cast("int"), "word", "occurrences", "courses", "score")
+
+
 def boring_word_hits_of(subtitles: DataFrame, boring: DataFrame) -> DataFrame:
     """(word, occurrences) of stop-list words that occur in the subtitles."""
     return semi_join_words(_occurrences(subtitles), boring)
@@ -126,6 +146,11 @@ def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_words_of(_subtitles(spark, data_dir))
 
 
+def course_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best tell each course's subtitles from the others'."""
+    return course_keywords_of(_subtitles(spark, data_dir), _boring(spark, data_dir))
+
+
 def boring_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stop-list word occurs in the subtitles."""
     return boring_word_hits_of(_subtitles(spark, data_dir), _boring(spark, data_dir))
@@ -177,6 +202,17 @@ SELECT token AS word FROM tokens GROUP BY token
 HAVING count(DISTINCT course_id) = (SELECT count(DISTINCT course_id) FROM tokens)
 """
 
+COURSE_KEYWORDS_SQL = _PIECES_SQL + """,
+c AS (SELECT course_id, token AS word, count(*)::BIGINT AS occurrences FROM tokens
+      WHERE token NOT IN (SELECT word FROM boring_words) GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word)::BIGINT AS courses,
+             (SELECT count(DISTINCT course_id) FROM c) AS total FROM c),
+r AS (SELECT *, occurrences * ln(total / courses) AS score FROM s WHERE courses < total),
+p AS (SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY round(score, 9) DESC, word)::INTEGER AS rank
+      FROM r)
+SELECT course_id, rank, word, occurrences, courses, score FROM p WHERE rank <= 10
+"""
+
 BORING_WORD_HITS_SQL = _PIECES_SQL + """
 SELECT token AS word, count(*)::BIGINT AS occurrences FROM tokens
 WHERE token IN (SELECT word FROM boring_words)

@@ -5,6 +5,8 @@ fails the read instead of being silently re-typed.
 """
 
 CHAPTER_VIEWS = "user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP"
+VIEW_ARRIVALS = ("arrival_id BIGINT, user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP, "
+                 "received_at TIMESTAMP")
 CHAPTERS = "chapter_id INT, course_id INT"
 COURSE_TITLES = "course_id INT, title STRING"
 VIEW_RECORDS = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -30,6 +32,7 @@ GYM_COMPETITORS = ("competitor_id BIGINT, gender STRING, age INT, height INT, we
 
 TABLES = {
     "chapter_views": CHAPTER_VIEWS,
+    "view_arrivals": VIEW_ARRIVALS,
     "chapters": CHAPTERS,
     "course_titles": COURSE_TITLES,
     "view_records": VIEW_RECORDS,
