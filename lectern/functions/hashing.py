@@ -19,7 +19,7 @@ def md5_bucket(key_text: Column, buckets: int = 100, salt: str = SPLIT_SALT) ->
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 
-def split_part_by_bucket(bucket: Column, train_below: int, train: str = "train",
-                         holdout: str = "holdout") -> Column:
-    """'train' when the bucket is below ``train_below``, else 'holdout'."""
-    return F.when(bucket < train_below, F.lit(train)).otherwise(F.lit(holdout))
+def split_part(key: str, train_below: int) -> Column:
+    """'train' when the bucket of column ``key`` is below ``train_below``, else 'holdout'."""
+    return F.when(md5_bucket(F.col(key).cast("string")) < train_below, F.lit("train")).otherwise(
+        F.lit("holdout"))

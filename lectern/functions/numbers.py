@@ -34,11 +34,6 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
 
 
-def fill_zero(col: str) -> Column:
-    """NULL becomes 0, keeping the column name."""
-    return F.coalesce(F.col(col), F.lit(0)).alias(col)
-
-
 def square_root(col: str | Column) -> Column:
     """Non-negative square root as a double."""
     return F.sqrt(_c(col).cast("double"))

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.plans import (engagement, exams, gym, houses, keywords, logs, recommendations,
-                           subscribers, trials)
+from lectern.plans import (engagement, exams, gym, houses, keywords, lateness, logs,
+                           recommendations, retention, subscribers, trials)
 from lectern.streaming import logs as live_logs
 from lectern.streaming import viewing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [engagement, keywords, logs, exams, houses, subscribers, trials, gym,
+_MODULES = [engagement, retention, lateness, keywords, logs, exams, houses, subscribers, trials, gym,
             recommendations, live_logs, viewing]
 
 _NAMES = {
@@ -22,7 +22,9 @@ _NAMES = {
                  "user_course_view_counts", "unscorable_views", "course_reach",
                  "course_ratings_built",
                  "user_course_matrix", "course_title_lookup", "view_files_as_table"],
-    keywords: ["top_keywords", "keyword_counts", "subtitle_tokens", "subtitle_clean_lines",
+    retention: ["course_engagement_by_week", "chapter_drop_off", "viewer_retention"],
+    lateness: ["view_lateness"],
+    keywords: ["top_keywords", "keyword_counts", "course_keywords", "subtitle_tokens", "subtitle_clean_lines",
                "common_words", "boring_word_hits", "raw_word_counts"],
     logs: ["log_file_ingest", "log_quarantine", "log_level_counts", "log_monthly_counts",
            "log_month_pivot"],
@@ -31,9 +33,11 @@ _NAMES = {
             "exam_distinct_years", "exam_pass_preview", "exam_score_roots", "exam_totals"],
     houses: ["house_describe", "house_price_correlations", "house_corr_matrix",
              "house_model_rows", "house_holdout_split", "house_feature_encoding",
-             "house_price_grid", "house_price_model"],
+             "house_price_grid", "house_price_model", "house_price_coefficients"],
     subscribers: ["subscriber_features", "subscriber_category_index", "subscriber_one_hot",
                   "subscriber_activity_labels", "views_forecast", "inactivity_model",
+                  "views_forecast_coefficients", "inactivity_model_coefficients",
+                  "inactivity_model_confusion", "inactivity_scores",
                   "inactivity_rule_confusion", "inactivity_rule_rates",
                   "inactivity_rule_accuracy"],
     trials: ["trial_country_groups", "trial_labels", "trial_country_index", "trial_conversion",

@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.relational import lookup_join
-
 
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
@@ -71,12 +69,11 @@ def cluster_sse(points: DataFrame, features: str, cluster: str) -> DataFrame:
     """(cluster, members, sse): squared distances of members to their centre.
 
     Centres come from one aggregation; the centre table (one row per
-    cluster) is joined back to the points for the second pass, broadcast
-    once its measured size is within the lookup bound.
+    cluster) is joined back to the points for the second pass.
     """
     stats = cluster_statistics(points, features, cluster).select("cluster", "mu")
-    joined = lookup_join(points.select(F.col(cluster).alias("cluster"),
-                                       F.col(features).alias("x")), stats, "cluster")
+    joined = points.select(F.col(cluster).alias("cluster"), F.col(features).alias("x")).join(
+        stats, "cluster")
     diff = F.zip_with(F.col("x"), F.col("mu"), lambda a, b: (a - b) * (a - b))
     dist = F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)
     return joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"),

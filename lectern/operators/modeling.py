@@ -16,16 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import md5_bucket
-
 SEED = 42
 
 
-def holdout_part(key_text: Column, train_below: int) -> Column:
-    """'train' when md5 bucket of the key is below ``train_below``, else 'holdout'."""
-    return F.when(md5_bucket(key_text) < train_below, F.lit("train")).otherwise(F.lit("holdout"))
-
-
 NO_CATEGORY = "(none)"  # stands for NULL, so that it is a category of its own
 
 

@@ -17,11 +17,6 @@ def _cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def sort_total(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Sort by a total order; callers put the tie-breaking key last."""
-    return df.orderBy(*_cols(order))
-
-
 def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n by ``order`` and return them in that order.
 

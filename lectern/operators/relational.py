@@ -1,104 +1,21 @@
-"""Relational building blocks: projection, filters, de-duplication and joins.
+"""Joins against word lists.
 
-Joins to lookup tables broadcast the lookup side only after its row count has
-been measured against a bound.  Beyond the bound the join is left to Spark
-(a sort-merge join, with adaptive execution splitting skewed partitions).
+No join carries a broadcast hint: Spark knows how many bytes a stored lookup
+table has, copies it to the executors if it is small, and otherwise shuffles,
+with adaptive execution splitting skewed partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is ever copied to every executor.  A
-# lookup row here is a few ids or a short title (under about 100 bytes), so
-# this bounds a broadcast to roughly 50 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select the keys of ``mapping``, in order, renamed to its values."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop columns by name, ignoring case; unknown names are ignored."""
-    wanted = {n.lower() for n in names}
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in wanted])
-
-
-def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    """Keep rows where every named column is non-NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_equality(df: DataFrame, col: str, value) -> DataFrame:
-    """Keep rows whose ``col`` equals ``value``; NULL never passes."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_where(df: DataFrame, predicate: str | Column) -> DataFrame:
-    """Keep rows satisfying a SQL predicate text or a Column."""
-    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
-
-
-def filter_header_lines(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Drop every row whose ``col`` starts with ``prefix`` (all header copies)."""
-    return df.where(~F.startswith(F.col(col), F.lit(prefix)))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows over ``cols`` (all columns when omitted).
-
-    The de-duplication runs map-side first, so heavily repeated keys collapse
-    before the shuffle.
-    """
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` holds at most ``limit`` rows.
-
-    Counts at most ``limit + 1`` rows, so the check stays cheap even when the
-    answer is no.
-    """
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                bound_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured size is within ``limit`` rows.
-
-    ``bound_by`` is a table whose row count bounds ``df``'s (the raw table a
-    distinct or aggregated lookup comes from); counting it instead skips
-    evaluating the lookup twice.  Otherwise ``df`` is returned unchanged so
-    Spark plans a shuffle join.
-    """
-    measured = bound_by if bound_by is not None else df
-    return F.broadcast(df) if row_count_at_most(measured, limit) else df
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup when small.
-
-    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
-    lookup side is always the right side, which is the side Spark can
-    broadcast for all of these.
-    """
-    return fact.join(lookup_side(lookup, limit, bound_by), on=on, how=how)
-
 
 def anti_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "word",
                     list_col: str = "word") -> DataFrame:
     """Keep rows whose word is absent from ``stop_list``; exact, case-sensitive."""
     keys = stop_list.select(F.col(list_col).alias(word_col)).distinct()
-    return lookup_join(words, keys, word_col, "left_anti", bound_by=stop_list)
+    return words.join(keys, word_col, "left_anti")
 
 
 def semi_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "word",
@@ -106,4 +23,4 @@ def semi_join_words(words: DataFrame, stop_list: DataFrame, word_col: str = "wor
     """Keep rows whose word is present in ``stop_list``; a listed-twice word
     still keeps each row once."""
     keys = stop_list.select(F.col(list_col).alias(word_col)).distinct()
-    return lookup_join(words, keys, word_col, "left_semi", bound_by=stop_list)
+    return words.join(keys, word_col, "left_semi")

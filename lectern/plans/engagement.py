@@ -6,7 +6,7 @@ The flow, for chapter views V, the chapter catalogue C and course titles T:
    chapter by a viewer (a map-side de-duplication, then one shuffle on the
    viewer-chapter pair, which spreads even the heaviest account evenly);
 2. attach each chapter's course and the course's chapter total from the
-   catalogue, broadcast after its size is checked;
+   catalogue;
 3. count distinct chapters per viewer and course, giving a completion ratio;
 4. turn ratios into points by fixed bands and sum them per course;
 5. attach titles and rank.
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from lectern.functions.rules import SCORE_BANDS, score_band
 from lectern.functions.numbers import safe_ratio
 from lectern.operators.ordering import with_position
-from lectern.operators.relational import lookup_join
 from lectern.sources.schemas import CHAPTER_VIEWS, COURSE_TITLES
 from lectern.sources.files import scan_parquet_glob, write_table
 from lectern.sources.tables import read_table
@@ -61,15 +60,13 @@ def catalogue_with_totals(chapters: DataFrame) -> DataFrame:
 
 def views_with_courses_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Distinct viewed chapters with their course; unlisted chapters vanish."""
-    return lookup_join(distinct_chapter_views_of(views), chapter_catalogue(chapters),
-                       "chapter_id", bound_by=chapters).select("user_id", "chapter_id",
-                                                               "course_id")
+    return distinct_chapter_views_of(views).join(chapter_catalogue(chapters), "chapter_id").select(
+        "user_id", "chapter_id", "course_id")
 
 
 def course_completion_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per viewer and course: chapters viewed, chapters listed and their ratio."""
-    viewed = lookup_join(distinct_chapter_views_of(views), catalogue_with_totals(chapters),
-                         "chapter_id", bound_by=chapters)
+    viewed = distinct_chapter_views_of(views).join(catalogue_with_totals(chapters), "chapter_id")
     counts = (viewed.groupBy("user_id", "course_id")
               .agg(F.count("chapter_id").alias("chapters_viewed"),
                    F.max("chapters_total").alias("chapters_total")))
@@ -94,8 +91,7 @@ def course_ranking_of(views: DataFrame, chapters: DataFrame, titles: DataFrame,
     """
     scores = (completion_scores_of(views, chapters, bands)
               .groupBy("course_id").agg(F.sum("points").cast("bigint").alias("score")))
-    titled = lookup_join(scores, titles.select("course_id", "title"), "course_id",
-                         bound_by=titles)
+    titled = scores.join(titles.select("course_id", "title"), "course_id")
     ranked = with_position(titled.select("course_id", "title", "score"),
                            [F.col("score").desc(), F.col("course_id").asc()])
     return ranked.select("course_id", "title", "score", F.col("position").cast("int"))
@@ -103,8 +99,8 @@ def course_ranking_of(views: DataFrame, chapters: DataFrame, titles: DataFrame,
 
 def user_course_view_counts_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Raw views per viewer and course, repeats included."""
-    listed = lookup_join(scorable_views(views).select("user_id", "chapter_id"),
-                         chapter_catalogue(chapters), "chapter_id", bound_by=chapters)
+    listed = scorable_views(views).select("user_id", "chapter_id").join(
+        chapter_catalogue(chapters), "chapter_id")
     return listed.groupBy("user_id", "course_id").agg(F.count(F.lit(1)).alias("views"))
 
 
@@ -115,8 +111,7 @@ def unscorable_views_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """
     listed = chapter_catalogue(chapters).select("chapter_id").distinct() \
         .withColumn("listed", F.lit(True))
-    tagged = lookup_join(views.select("user_id", "chapter_id", "viewed_at"), listed,
-                         "chapter_id", "left", bound_by=chapters)
+    tagged = views.select("user_id", "chapter_id", "viewed_at").join(listed, "chapter_id", "left")
     reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
               .when(F.col("chapter_id").isNull(), F.lit("null_chapter"))
               .when(F.col("listed").isNull(), F.lit("unknown_chapter")))

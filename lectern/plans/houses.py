@@ -20,7 +20,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import md5_bucket
+from lectern.functions.hashing import split_part
 from lectern.functions.numbers import safe_ratio
 from lectern.operators.modeling import (SEED, coefficient_terms, feature_names,
                                         feature_pipeline, features_as_array, fitted_stage,
@@ -63,17 +63,12 @@ def model_rows_of(houses: DataFrame) -> DataFrame:
 
 def holdout_split_of(houses: DataFrame, train_below: int = TRAIN_BUCKETS) -> DataFrame:
     """(id, date, part): 'train' for md5 bucket of the id below 80, else 'holdout'."""
-    bucket = md5_bucket(F.col("id").cast("string"))
-    return houses.select("id", "date", F.when(bucket < train_below, F.lit("train"))
-                         .otherwise(F.lit("holdout")).alias("part"))
+    return houses.select("id", "date", split_part("id", train_below).alias("part"))
 
 
 def modelling_parts_of(houses: DataFrame) -> DataFrame:
     """Model rows with their part, rows with a NULL feature dropped."""
-    rows = model_rows_of(houses)
-    bucket = md5_bucket(F.col("id").cast("string"))
-    rows = rows.withColumn("part", F.when(bucket < TRAIN_BUCKETS, F.lit("train"))
-                           .otherwise(F.lit("holdout")))
+    rows = model_rows_of(houses).withColumn("part", split_part("id", TRAIN_BUCKETS))
     return rows.dropna(subset=FEATURE_ORDER)
 
 
@@ -107,7 +102,7 @@ class HousePriceFit:
 
     def save(self, path: str) -> None:
         """Persist the fitted pipeline (encoders and the chosen regression)."""
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
 
 
 def fit_house_price_model(houses: DataFrame, reg_params=REG_PARAMS,

@@ -37,9 +37,6 @@ def als(seed: int = SEED) -> ALS:
                coldStartStrategy="drop", seed=seed)
 
 
-INT_MAX = 2**31 - 1
-
-
 def fit_recommender(ratings: DataFrame, seed: int = SEED) -> ALSModel:
     """Fit ALS on all ratings (ids must fit in 32 bits; see :func:`with_int_users`).
 
@@ -49,21 +46,12 @@ def fit_recommender(ratings: DataFrame, seed: int = SEED) -> ALSModel:
     return als(seed).fit(ratings)
 
 
-def users_fit_in_int(ratings: DataFrame) -> bool:
-    """True when every user_id is a non-negative 32-bit integer."""
-    bounds = ratings.agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).first()
-    return bounds.lo is None or (bounds.lo >= 0 and bounds.hi <= INT_MAX)
-
-
-def with_int_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Ratings whose user ids fit ALS, and the id map used (None if unchanged).
+def with_int_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ratings with user ids that fit ALS, and the (user_id, als_user) map used.
 
-    Ids outside the 32-bit range are replaced by a dense index computed
-    without gathering users in one task; results are mapped back with the
-    returned (user_id, als_user) table.
+    Every id is replaced by its place among all ids, computed without
+    gathering users in one task.
     """
-    if users_fit_in_int(ratings):
-        return ratings, None
     ids = dense_index(ratings, "user_id", "als_user")
     others = [c for c in ratings.columns if c != "user_id"]
     mapped = ratings.join(ids, "user_id").select(
@@ -71,9 +59,7 @@ def with_int_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return mapped, ids
 
 
-def _restore_users(df: DataFrame, ids: DataFrame | None) -> DataFrame:
-    if ids is None:
-        return df
+def _restore_users(df: DataFrame, ids: DataFrame) -> DataFrame:
     back = ids.select(F.col("user_id").alias("_original"), F.col("als_user").cast("int")
                       .alias("user_id"))
     return df.join(back, "user_id").drop("user_id").withColumnRenamed("_original", "user_id")
@@ -155,8 +141,6 @@ def recommend_for_all(ratings: DataFrame, n: int = TOP_N, seed: int = SEED) -> D
     """(user_id, rank, course_id, score) for every rated user, any user-id range."""
     usable, ids = with_int_users(ratings)
     recs = recommendations_of(fit_recommender(usable, seed), n)
-    if ids is None:
-        return recs
     return _restore_users(recs.withColumn("user_id", F.col("user_id").cast("int")), ids) \
         .select("user_id", "rank", "course_id", "score")
 
@@ -179,8 +163,6 @@ def history_for_smallest_users(ratings: DataFrame, n: int = TOP_N, users: int =
     """
     usable, ids = with_int_users(ratings)
     out = recommend_with_history_of(usable, fit_recommender(usable, seed), n, users)
-    if ids is None:
-        return out
     out = out.withColumn("user_id", F.col("user_id").cast("int"))
     return _restore_users(out, ids).select("user_id", "kind", "rank", "course_id", "score")
 

@@ -17,18 +17,19 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import md5_bucket
+from lectern.functions.hashing import split_part
 from lectern.functions.rules import inactive_label
 from lectern.operators.modeling import (SEED, accuracy, binary_metrics, coefficient_terms,
                                         confusion_counts, feature_names, feature_pipeline,
                                         fitted_stage, label_rates, learned_coefficients,
                                         name_null_categories, regression_metrics)
-from lectern.operators.relational import lookup_join
+from lectern.session import fresh_folder
 from lectern.sources.tables import read_table
 
 ZERO_FILLED = ["first_sub", "all_time_views", "last_month_views", "next_month_views"]
@@ -42,15 +43,15 @@ VALIDATION_TRAIN_RATIO = 0.9
 
 # ---------------------------------------------------------------- DataFrame layer
 
-def features_of(subscribers: DataFrame) -> DataFrame:
-    """Active subscribers, view counts zero-filled, next-month views as label."""
+def features_of(subscribers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Active subscribers, view counts zero-filled, next-month views as label, then ``keep``."""
     active = subscribers.where(F.col("is_cancelled") == F.lit(False))
     filled = {c: F.coalesce(F.col(c), F.lit(0)) for c in ZERO_FILLED}
     return active.select("subscriber_id", "payment_method_type", "country",
                          "rebill_period_in_months", filled["first_sub"].alias("first_sub"),
                          "age", filled["all_time_views"].alias("all_time_views"),
                          filled["last_month_views"].alias("last_month_views"),
-                         filled["next_month_views"].alias("label"))
+                         filled["next_month_views"].alias("label"), *keep)
 
 
 def category_index_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFrame:
@@ -68,11 +69,7 @@ def category_index_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFra
 
 
 def one_hot_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFrame:
-    """(subscriber_id, column_name, idx, indicators): drop-last one-hot arrays.
-
-    The index table holds one row per distinct category value; it is
-    broadcast once its measured size is within the lookup bound.
-    """
+    """(subscriber_id, column_name, idx, indicators): drop-last one-hot arrays."""
     index = category_index_of(features, cols)
     lookup = index.select("column_name", "value", "idx",
                           F.count(F.lit(1)).over(Window.partitionBy("column_name")).alias("n"))
@@ -80,7 +77,7 @@ def one_hot_of(features: DataFrame, cols=CATEGORICAL_FEATURES) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("kv")).select("subscriber_id", "kv.*") \
         .where(F.col("value").isNotNull())
-    joined = lookup_join(long, lookup, ["column_name", "value"])
+    joined = long.join(lookup, ["column_name", "value"])
     indicators = F.transform(F.sequence(F.lit(0), F.col("n") - 2),
                              lambda i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
     indicators = F.when(F.col("n") > 1, indicators).otherwise(F.array().cast("array<double>"))
@@ -102,9 +99,7 @@ def rule_predictions_of(features: DataFrame) -> DataFrame:
 
 def with_part(features: DataFrame) -> DataFrame:
     """Add part: 'holdout' for md5 bucket of the id at or above 90, else 'train'."""
-    bucket = md5_bucket(F.col("subscriber_id").cast("string"))
-    return features.withColumn("part", F.when(bucket < TRAIN_BUCKETS, F.lit("train"))
-                               .otherwise(F.lit("holdout")))
+    return features.withColumn("part", split_part("subscriber_id", TRAIN_BUCKETS))
 
 
 def encoding_pipeline() -> Pipeline:
@@ -123,7 +118,7 @@ class TunedFit:
     confusion: DataFrame | None = None
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
 
 
 def _tune(estimator, evaluator, features: DataFrame, reg_params, elastic_net_params, seed: int,
@@ -178,6 +173,19 @@ def fit_inactivity_model(features: DataFrame, reg_params=REG_PARAMS,
                     coef_df, metrics, confusion)
 
 
+def score_inactivity(features: DataFrame, model: PipelineModel) -> DataFrame:
+    """(subscriber_id, observation_date, probability, prediction) by a fitted classifier.
+
+    ``features`` also holds ``observation_date``; copies of a snapshot give one row.
+    """
+    known = name_null_categories(features, CATEGORICAL_FEATURES).drop("label").dropDuplicates(
+        ["subscriber_id", "observation_date"])
+    chance = vector_to_array("probability")[1]
+    return model.transform(known).select("subscriber_id", "observation_date",
+                                         chance.alias("probability"),
+                                         (chance > 0.5).cast("int").alias("prediction"))
+
+
 # ---------------------------------------------------------------- table layer
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +222,14 @@ def inactivity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_inactivity_model(_features(spark, data_dir)).metrics
 
 
+def inactivity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active subscriber's chance of watching nothing next month, by the saved model."""
+    features = features_of(read_table(spark, data_dir, "subscribers"), keep=("observation_date",))
+    path = fresh_folder(spark, "inactivity_model")
+    fit_inactivity_model(features).save(path)
+    return score_inactivity(features, PipelineModel.load(path))
+
+
 def views_forecast_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen parameters, intercept and coefficients of the views forecast."""
     return learned_coefficients(fit_views_forecast(_features(spark, data_dir)))

@@ -17,7 +17,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.hashing import md5_bucket
+from lectern.functions.hashing import split_part
 from lectern.functions.rules import converted_label, country_group
 from lectern.operators.modeling import SEED, accuracy, fitted_stage
 from lectern.sources.tables import read_table
@@ -52,11 +52,10 @@ def country_index_of(trials: DataFrame) -> DataFrame:
 
 def model_rows_of(trials: DataFrame) -> DataFrame:
     """Trials with country group, label and part ('train' below bucket 80)."""
-    bucket = md5_bucket(F.col("trial_id").cast("string"))
     return trials.select(
         "trial_id", country_group("country").alias("country_group"), *NUMERIC_FEATURES,
         converted_label("payments_made").cast("double").alias("label"),
-        F.when(bucket < TRAIN_BUCKETS, F.lit("train")).otherwise(F.lit("holdout")).alias("part"))
+        split_part("trial_id", TRAIN_BUCKETS).alias("part"))
 
 
 def _features_pipeline() -> list:

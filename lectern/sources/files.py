@@ -134,8 +134,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def with_source_file(df: DataFrame, column: str = "source_file") -> DataFrame:
-    """Add the name of the file each row was read from."""
-    return df.withColumn(column, F.input_file_name())

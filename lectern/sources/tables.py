@@ -23,8 +23,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Read one table with its declared column types."""
     ddl = schema or TABLES[name]
     return spark.read.schema(ddl).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables at once, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]

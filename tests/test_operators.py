@@ -1,4 +1,4 @@
-"""Building blocks: joins with checked broadcasts, ordering, projections, filters."""
+"""Building blocks: word-list joins and ordering."""
 
 from __future__ import annotations
 
@@ -7,33 +7,6 @@ from pyspark.sql import functions as F
 from lectern.operators import ordering, relational
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_row_count_bound(spark):
-    df = spark.range(10)
-    assert relational.row_count_at_most(df, 10)
-    assert not relational.row_count_at_most(df, 9)
-
-
-def test_lookup_broadcast_only_within_bound(spark):
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    lookup = spark.range(50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = relational.lookup_join(facts, lookup, "k", limit=100)
-        big = relational.lookup_join(facts, lookup, "k", limit=10)
-        assert "BroadcastHashJoin" in _plan(small)
-        assert "BroadcastHashJoin" not in _plan(big)
-        assert small.count() == big.count() == 50
-        bounded = relational.lookup_join(facts, lookup, "k", limit=100, bound_by=spark.range(500))
-        assert "BroadcastHashJoin" not in _plan(bounded)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
 def test_semi_and_anti_words(spark):
     words = spark.createDataFrame([("the",), ("The",), ("cat",), ("the",)], "word STRING")
     stop = spark.createDataFrame([("the",), ("the",)], "word STRING")
@@ -41,17 +14,6 @@ def test_semi_and_anti_words(spark):
     assert [r.word for r in relational.semi_join_words(words, stop).collect()] == ["the", "the"]
 
 
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([(1, "a", 2.0)], "Id INT, Name STRING, Price DOUBLE")
-    assert relational.drop_columns(df, ["id", "PRICE"]).columns == ["Name"]
-    renamed = relational.project_rename(df, {"Price": "label", "Id": "id"})
-    assert renamed.columns == ["label", "id"]
-    nulls = spark.createDataFrame([(1, True), (2, None), (3, False)], "id INT, c BOOLEAN")
-    assert [r.id for r in relational.filter_equality(nulls, "c", False).collect()] == [3]
-    lines = spark.createDataFrame([("h,x",), ("a",), ("h,x",)], "v STRING")
-    assert relational.filter_header_lines(lines, "v", "h,").count() == 1
-
-
 def test_positions_break_ties_by_key(spark):
     df = spark.createDataFrame([(3, 5), (1, 5), (2, 9), (4, 1)], "k INT, m INT")
     rows = [tuple(r) for r in ordering.with_position(

@@ -11,7 +11,9 @@ from lectern.jobs import JOBS
 # Jobs that fit models or run streams execute while they are built; their
 # row-level work is covered by the checks on the jobs they build upon.
 SKIP = {"house_price_grid", "house_price_model", "house_feature_encoding", "views_forecast",
-        "inactivity_model", "trial_conversion", "trial_tree_rules", "reps_regression",
+        "inactivity_model", "house_price_coefficients", "views_forecast_coefficients",
+        "inactivity_model_coefficients", "inactivity_model_confusion", "inactivity_scores",
+        "trial_conversion", "trial_tree_rules", "reps_regression",
         "reps_predictions", "kmeans_sweep", "course_recommendations",
         "recommend_with_history", "recommendation_holdout_error", "gym_feature_vectors",
         "live_log_levels", "live_log_level_counts", "view_record_decode",

@@ -82,3 +82,11 @@ def test_forecast_coefficients_are_named(spark, small_dir):
     assert any(t.startswith("country=") for t in terms)
     assert "country" in terms  # NULL is a category of its own
     assert fit.reg_param in subs.REG_PARAMS and fit.elastic_net_param in subs.ELASTIC_NET_PARAMS
+
+
+def test_saved_model_scores_every_active_subscriber(spark, tiny_dir):
+    scores = subs.inactivity_scores(spark, tiny_dir).toPandas()
+    active = spark.read.parquet(f"{tiny_dir}/subscribers.parquet").where("is_cancelled = false")
+    assert len(scores) == active.select("subscriber_id", "observation_date").distinct().count()
+    assert scores.probability.between(0, 1).all()
+    assert ((scores.probability > 0.5) == (scores.prediction == 1)).all()
