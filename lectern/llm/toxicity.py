@@ -31,6 +31,7 @@ NEGATIONS = frozenset("not never no nicht nie kein keine nunca jamás pas jamais
 REPORTS = frozenset("said says wrote called quoted sagte schrieb dijo escribió dit écrit".split())
 TARGETS = frozenset("you your he she they du ihr sie tú usted ellos vous toi ils elles".split())
 THREATS = frozenset("kill hurt destroy beat töten schlagen matar golpear tuer frapper".split())
+THREAT = "(threat)"  # stands for any threat against a target; no word begins like it
 
 NEGATION_REACH = 3  # words after a negation that it turns round
 NEGATED, REPORTED, TARGETED, PLAIN = 0.25, 0.5, 1.5, 1.0
@@ -64,10 +65,11 @@ def weighted_words(clause: str) -> Iterator[tuple[str, float]]:
             negated = NEGATION_REACH + 1
         elif word in REPORTS:
             reported = REPORTED
-        yield word, (NEGATED if negated else PLAIN) * reported * aim
-        negated = max(0, negated - 1)
+        weight = (NEGATED if negated else PLAIN) * reported
+        yield word, weight * aim
         if word in THREATS and aim == TARGETED:
-            yield "(threat)", reported * (NEGATED if negated else PLAIN)
+            yield THREAT, weight
+        negated = max(0, negated - 1)
 
 
 def _stems(word: str) -> list[str]:
@@ -164,9 +166,11 @@ def toxicity(text: str | None, patterns: list[Pattern], finder: re.Pattern) -> f
 
 
 def stem_finder(patterns: list[Pattern]) -> re.Pattern:
-    """One expression that finds any pattern's stem."""
-    return re.compile("|".join(re.escape(p.stem[:-1] if p.stem[-1] == "$" else p.stem)
-                               for p in patterns))
+    """One expression that finds any pattern's stem, or the words that make a threat."""
+    sought = {p.stem.rstrip("$") for p in patterns}
+    if any(stem[0] == THREAT[0] for stem in sought):
+        sought = {stem for stem in sought if stem[0] != THREAT[0]} | THREATS
+    return re.compile("|".join(map(re.escape, sorted(sought))))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,

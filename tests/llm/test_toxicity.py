@@ -43,6 +43,19 @@ def test_learns_words_and_stems():
     assert all(tx.toxicity(t, patterns, finder) < 0.5 for t, y in made_up_texts(seed=1) if not y)
 
 
+def test_texts_that_only_threaten_are_toxic():
+    # Made up for the test: "hurt", "will" and "you" are as common in clean texts.
+    rng = random.Random(2)
+    rows = [(f"{text}. {' '.join(f'{rng.choice(FILLER)}{rng.choice("abcdefgh")}' for _ in range(30))}.", label)
+            for _ in range(40) for text, label in
+            [("i will hurt you", 1), *[("i think my feet will hurt. see you", 0)] * 4]]
+    patterns = tx.learn_patterns(rows)
+    finder = tx.stem_finder(patterns)
+    assert all((tx.toxicity(text, patterns, finder) > 0.5) == label for text, label in rows)
+    assert tx.toxicity("They will KILL him, and you", patterns, finder) > 0.5
+    assert tx.toxicity("i never want to hurt you", patterns, finder) < 0.5
+
+
 def test_words_of_copied_toxic_texts_are_not_abuse():
     rows = made_up_texts()
     copied = "blarg " + " ".join(f"harmless{c}{d}" for c in "abcdefgh" for d in "klmnop")
