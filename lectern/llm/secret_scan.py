@@ -27,7 +27,9 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 #: Base64 of a DER sequence or of an OpenSSH key's first bytes, perhaps over several lines.
 KEY_START = re.compile(r"M[C-I][A-Za-z0-9+/]{22}|b3BlbnNzaC1rZXktdjE")
-BASE64_LINES = re.compile(r"[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Between two lines of an encoded key: a line break, maybe escaped as in JSON, and an indent.
+LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -90,15 +92,17 @@ def _encoded_keys(text: str) -> list[Span]:
         if start.start() < past:
             continue
         run = BASE64_LINES.match(text, start.start())[0]
-        letters = re.sub(r"[\r\n=]", "", run)
+        letters = LINE_BREAK.sub("", run).rstrip("=")
         if len(letters) % 4 == 1:
             letters = letters[:-1]
         data = base64.b64decode(letters + "=" * (-len(letters) % 4))
         length = private_key_length(data)
         if length:
             need = -(-length * 4 // 3)
-            places = [i for i, c in enumerate(run) if c not in "\r\n="]
-            past = start.start() + places[need - 1] + 1
+            past = start.start() + need
+            for gap in LINE_BREAK.finditer(run):
+                if start.start() + gap.start() < past:
+                    past += len(gap[0])
             while text[past:past + 1] == "=":
                 past += 1
             found.append(Span("key", start.start(), past))

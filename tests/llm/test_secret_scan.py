@@ -44,6 +44,17 @@ def test_encoded_keys_are_found_to_the_byte(key):
     assert not [s for s in sc.find_secrets(b64(broken) + " .") if s.kind == "key"]
 
 
+@pytest.mark.parametrize("key", [RSA, PKCS8, CURVE, OPENSSH])
+@pytest.mark.parametrize("line_break", ["\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"])
+def test_keys_with_escaped_or_indented_lines_are_found_to_the_byte(key, line_break):
+    encoded = line_break.join(re.findall(".{1,32}", b64(key)))
+    text = f"é -----BEGIN-----{line_break}{encoded}{line_break}-----END-----"
+    start = text.index(encoded)
+    assert ("key", start, start + len(encoded)) in sc.find_secrets(text)
+    assert sc.redacted(text) == text.replace(encoded, "[SECRET]")
+    assert ("key", start, start + len(encoded)) in sc.find_secrets(text.replace("-----END", "More"))
+
+
 def test_hex_keys_and_signed_tokens():
     assert ("key", 0, 2 * len(CURVE)) in sc.find_secrets(CURVE.hex())
     token = f"{url({'alg': 'HS256'})}.{url({'sub': 'x'})}.c2ln"
