@@ -21,7 +21,39 @@ from pyspark.sql import functions as F
 
 from lectern.llm.tables import corpus_table
 
+#: Kind and version of the GNU licences.  The first LGPL was later renamed from "Library".
+GNU_LICENSES = {
+    "GPL-1.0": (("", "1"),), "GPL-2.0": (("", "2"),), "GPL-3.0": (("", "3"),),
+    "LGPL-2.0": (("Library ", "2"), ("Lesser ", "2")),
+    "LGPL-2.1": (("Lesser ", "2.1"),), "LGPL-3.0": (("Lesser ", "3"),),
+    "AGPL-3.0": (("Affero ", "3"),),
+}
+GNU_NOTICES = (
+    "This work is licensed under the GNU {}General Public License, version {}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms "
+    "of the GNU {}General Public License as published by the Free Software Foundation, either "
+    "version {} of the License, or (at your option) any later version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms "
+    "of the GNU {}General Public License version {} as published by the Free Software Foundation.",
+)
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met")
+BSD_CONDITIONS = (
+    ": Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+BSD_ADVERTISING = (
+    " All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the organization.")
+BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission.")
+
 #: Customary notices by SPDX identifier; several texts may stand for one licence.
+#: "BSD" is a notice that ends before the conditions which tell the BSD licences apart.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
@@ -31,22 +63,26 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
+    **{name: tuple(text.format(*kind) for kind in kinds for text in GNU_NOTICES)
+       for name, kinds in GNU_LICENSES.items()},
+    "BSD": (BSD_START,),
+    "BSD-2-Clause": (BSD_START + BSD_CONDITIONS,),
+    "BSD-3-Clause": (BSD_START + BSD_CONDITIONS + BSD_NAMES,),
+    "BSD-4-Clause": (BSD_START + BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES,),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",),
+    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
 
+#: Words that tell licences apart: where a template has them, a notice must have them in a row.
+DECISIVE = tuple(phrase.split() for phrase in (
+    "gnu general", "library general", "lesser general", "affero general",
+    "version 1", "version 2", "version 2 1", "version 3", "advertising materials", "endorse or promote"))
+
 WORD = re.compile(r"\w+")
 LEAST_COVERAGE = 0.8
 SHORT_WORDS = 12  # templates up to this length differ in single words and must match in full
@@ -67,6 +103,7 @@ class Template(NamedTuple):
     license: str
     words: list[str]
     telling: dict[str, int]  # word to its first place
+    decisive: list[range]  # places of the words that tell it from other licences
 
 
 def templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
@@ -76,7 +113,9 @@ def templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
         for text in texts:
             words = WORD.findall(text.lower())
             longest = sorted(set(words), key=lambda w: (-len(w), w))[:TELLING_WORDS]
-            found.append(Template(name, words, {w: words.index(w) for w in longest}))
+            decisive = [range(k, k + len(phrase)) for phrase in DECISIVE
+                        for k in range(len(words)) if words[k:k + len(phrase)] == phrase]
+            found.append(Template(name, words, {w: words.index(w) for w in longest}, decisive))
     return found
 
 
@@ -97,14 +136,18 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def patience_align(one: Sequence[str], other: Sequence[str]) -> list[tuple[int, int]]:
-    """Places of equal words, rising on both sides, found by patience alignment."""
+    """Places of equal words, rising on both sides, found by patience alignment.
+
+    Words that repeat are only paired next to an anchor, not at the ends of
+    ``other``, which may go on beyond what ``one`` stands for.
+    """
     found, gaps = [], [(0, len(one), 0, len(other))]
     while gaps:
         a, b, c, d = gaps.pop()
-        while a < b and c < d and one[a] == other[c]:
+        while a < b and 0 < c < d and one[a] == other[c]:
             found.append((a, c))
             a, c = a + 1, c + 1
-        while a < b and c < d and one[b - 1] == other[d - 1]:
+        while a < b and c < d < len(other) and one[b - 1] == other[d - 1]:
             b, d = b - 1, d - 1
             found.append((b, d))
         left, right = Counter(one[a:b]), Counter(other[c:d])
@@ -118,8 +161,19 @@ def patience_align(one: Sequence[str], other: Sequence[str]) -> list[tuple[int,
     return sorted(found)
 
 
+def _is_decided(template: Template, pairs: list[tuple[int, int]]) -> bool:
+    """Whether all decisive words of the template have partners that follow each other."""
+    partner = dict(pairs)
+    return all(partner.get(k, -1) == partner.get(places[0], -2) + k - places[0]
+               for places in template.decisive for k in places)
+
+
 def find_notices(text: str | None, known: list[Template]) -> list[Notice]:
-    """Licence notices of a text in order; of those that overlap, the one with most words."""
+    """Licence notices of a text in order; of those that overlap, the one with most words.
+
+    Of licences that share a text, the one with more conditions thus wins where
+    these are present; equal numbers of words are decided by coverage.
+    """
     text = text or ""
     lowered = text.lower()
     likely = [t for t in known if any(w in lowered for w in t.telling)]
@@ -141,12 +195,12 @@ def find_notices(text: str | None, known: list[Template]) -> list[Notice]:
                 continue
             first = max(past + 1, hit - offset - slack)
             pairs = patience_align(template.words, words[first:hit - offset + size + slack])
-            if len(pairs) >= needed:
+            if len(pairs) >= needed and _is_decided(template, pairs):
                 start, past = first + pairs[0][1], first + pairs[-1][1]
                 if past - start < size + slack:
                     found.append((len(pairs), start, past, template.license, len(pairs) / size))
     kept: list[tuple] = []
-    for notice in sorted(found, key=lambda n: (-n[0], n[1:])):
+    for notice in sorted(found, key=lambda n: (-n[0], -n[4], n[1:])):
         if all(notice[2] < k[1] or notice[1] > k[2] for k in kept):
             kept.append(notice)
     return [Notice(name, spans[start][0], spans[end][1], share)

@@ -58,6 +58,25 @@ def test_reworded_repeated_and_foreign_notices():
     assert found("Licensed under CC BY-SA 4.0.") == [("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0")]
 
 
+GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the
+ * GNU {1}General Public License as published by the Free Software Foundation; either
+ * version {2} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("name, text", [
+    ("GPL-2.0", GNU.format("program", "", "2")), ("GPL-3.0", GNU.format("file", "", "3")),
+    ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")), ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
+    ("LGPL-2.0", GNU.format("library", "Library ", "2")), ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("BSD", ls.BSD_START + "."), ("BSD-2-Clause", ls.BSD_START + ls.BSD_CONDITIONS),
+    ("BSD-3-Clause", (ls.BSD_START + ls.BSD_CONDITIONS + ls.BSD_NAMES).replace(
+        "copyright holder", "Example University"))])
+def test_neighbouring_licences_are_told_apart(name, text):
+    assert [n for n, _ in found(f"Copyright.\n * {text}\nversion 3, see 2 and 1")] == [name]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "n"), (2, "", "n"), (None, MIT, None), (3, MIT, "n"), (3, MIT, "n"),
             (4, "license " * 30_000 + MIT, "n")]
