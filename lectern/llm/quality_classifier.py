@@ -1,6 +1,6 @@
 """Document quality by co-training two classifiers on different views.
 
-One classifier sees how a text uses its words, the other only what is known of
+One classifier sees a text's words and how it uses them, the other only what is known of
 the page around it: source, language, length and layout.  Each labels the
 documents it is sure about for the other to learn from, over a few rounds, so
 that a few labels go a long way.  In the end both views are weighed against the
@@ -9,79 +9,97 @@ true labels into one calibrated score.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.quality_rules import text_measures
 from lectern.llm.tables import corpus_table, is_held_out, stored
+from lectern.llm.words import pieces
 
 ROUNDS = 2
 SURE = 0.97  # probability from which a guess serves as a label
 GUESS_WEIGHT = 0.3  # of a guess, a true label weighing 1
-HASHED = 8  # indicators that sources and languages share
+WORD_SLOTS = 1 << 16  # indicators that the words of all texts share
+PAGE_SLOTS = 1 << 14  # indicators that sources and languages share
 VIEWS = ("content", "page")
 
 
-class Model(NamedTuple):
-    """A fitted logistic regression, as its weights and intercept."""
-
-    weights: list[float]
-    intercept: float
-
-    def log_odds(self, features: Column) -> Column:
-        terms = F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda x, w: x * w)
-        return F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _probability(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
 
 
 def _share(part: str, whole: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
 
 
-def _views(source: Column, lang: Column) -> list[Column]:
-    """The two feature arrays, from the measures of a text."""
+def _measured(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the measures of each view, and its hashed words and page facts."""
+    measured = text_measures(docs.select(F.struct("doc_id", "lang", "source", "text").alias("key"),
+                                         "text"), "key")
     words = F.greatest(F.col("n_words"), F.lit(1))
-    content = F.array(
+    usage = F.array(
         _share("n_distinct", "n_words"), F.least(F.lit(1.0), F.col("n_distinct") / (8 * F.sqrt(words))),
         _share("n_repeat_words", "n_words"), _share("n_dup_lines", "n_lines"),
         F.least(F.lit(2.0), _share("word_chars", "n_words") / 10))
-    hashed = [(F.pmod(F.xxhash64(F.lit(name), value), F.lit(HASHED)) == k).cast("double")
-              for name, value in (("source", source), ("lang", lang)) for k in range(HASHED)]
-    page = F.array(F.log1p("word_chars") / 10, F.log1p("n_lines") / 5, _share("n_upper", "word_chars"),
-                   F.least(F.lit(1.0), _share("n_symbols", "word_chars") * 5), *hashed)
-    return [content.alias("content"), page.alias("page")]
+    layout = F.array(F.log1p("word_chars") / 10, F.log1p("n_lines") / 5, _share("n_upper", "word_chars"),
+                     F.least(F.lit(1.0), _share("n_symbols", "word_chars") * 5))
+    facts = F.array(*[F.concat_ws("=", F.lit(name), F.col(f"key.{name}")) for name in ("source", "lang")])
+    found = measured.select("key.doc_id", array_to_vector(usage).alias("usage"),
+                            array_to_vector(layout).alias("layout"), facts.alias("facts"),
+                            pieces(F.lower("key.text")).alias("words"))
+    for column, slots in (("words", WORD_SLOTS), ("facts", PAGE_SLOTS)):
+        found = HashingTF(numFeatures=slots, binary=True, inputCol=column,
+                          outputCol=f"hashed_{column}").transform(found).drop(column)
+    return found
+
+
+def _with_views(rows: DataFrame) -> DataFrame:
+    """``rows`` with the feature vectors of both views; rare words weigh more than common ones."""
+    rows = IDF(inputCol="hashed_words", outputCol="weighted").fit(rows).transform(rows)
+    rows = Normalizer(inputCol="weighted", outputCol="wording").transform(rows)
+    for view, parts in zip(VIEWS, (["usage", "wording"], ["layout", "hashed_facts"])):
+        rows = VectorAssembler(inputCols=parts, outputCol=view).transform(rows)
+    return rows.select("doc_id", "label", *VIEWS)
+
+
+def _fit(rows: DataFrame, view: str, label: Column, weight: Column) -> LogisticRegressionModel:
+    known = rows.select(view, label.cast("double").alias("label"),
+                        weight.alias("weight")).where("label is not null")
+    # Scaling every word to the same spread would undo the weights of rare and common words.
+    return LogisticRegression(featuresCol=view, weightCol="weight", maxIter=25, regParam=1e-3,
+                              standardization=view != "content").fit(known)
 
 
-def _fit(rows: DataFrame, features: Column, label: Column, weight: Column) -> Model:
-    known = rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"),
-                        weight.alias("weight")).where("label is not null")
-    fitted = LogisticRegression(weightCol="weight", maxIter=25, regParam=1e-3).fit(known)
-    return Model(fitted.coefficients.toArray().tolist(), fitted.intercept)
+def _with_odds(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """``rows`` with each model's log odds as ``<view>_odds``."""
+    for view, model in models.items():
+        model.setRawPredictionCol("raw").setProbabilityCol("").setPredictionCol("")
+        rows = model.transform(rows).withColumn(f"{view}_odds", vector_to_array("raw")[1]).drop("raw")
+    return rows
 
 
-def co_train(rows: DataFrame, rounds: int = ROUNDS) -> tuple[dict[str, Model], Model]:
-    """Fit both views and their combination on ``content, page, label``.
+def co_train(rows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``rows`` with the log odds of both views and of their combination, ``both``.
 
-    ``label`` is 1, 0 or NULL (unknown) and has to hold both values.
+    Learns from ``content, page, label``; ``label`` is 1, 0 or NULL (unknown)
+    and has to hold both values.
     """
     label, one = F.col("label"), F.lit(1.0)
-    models = {view: _fit(rows, F.col(view), label, one) for view in VIEWS}
+    models = {view: _fit(rows, view, label, one) for view in VIEWS}
     for _ in range(rounds):
-        taught = {}
+        judged, taught = _with_odds(rows, models), {}
         for view, teacher in (VIEWS, VIEWS[::-1]):
-            sure = _probability(models[teacher].log_odds(F.col(teacher)))
+            sure = _probability(f"{teacher}_odds")
             guess = F.when(sure >= SURE, 1).when(sure <= 1 - SURE, 0)
-            taught[view] = _fit(rows, F.col(view), F.coalesce(label, guess),
+            taught[view] = _fit(judged, view, F.coalesce(label, guess),
                                 F.when(label.isNull(), GUESS_WEIGHT).otherwise(1.0))
         models = taught
-    return models, _fit(rows, F.array(*[models[v].log_odds(F.col(v)) for v in VIEWS]), label, one)
+    judged = _with_odds(rows, models).withColumn(
+        "both", array_to_vector(F.array(*[f"{v}_odds" for v in VIEWS])))
+    return _with_odds(judged, {"both": _fit(judged, "both", label, one)})
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -97,20 +115,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> D
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
         F.max("quality").cast("double").alias("label"))
-    measured = text_measures(docs.select(F.struct("doc_id", "lang", "source").alias("key"), "text"),
-                             "key")
-    rows = stored(measured.select("key.doc_id", *_views(F.col("key.source"), F.col("key.lang")))
-                  .join(known, "doc_id", "left"), "quality")
+    rows = stored(_measured(docs).join(known, "doc_id", "left"), "quality")
     share, values = rows.agg(F.avg("label"), F.count_distinct("label")).first()
     if values < 2:
         constant = F.lit(0.5 if share is None else float(share))
         return rows.select("doc_id", *[constant.alias(n) for n in
                                        ("content_score", "page_score", "score")])
-    models, both = co_train(rows, rounds)
-    odds = [models[v].log_odds(F.col(v)) for v in VIEWS]
-    return rows.select("doc_id", _probability(odds[0]).alias("content_score"),
-                       _probability(odds[1]).alias("page_score"),
-                       _probability(both.log_odds(F.array(*odds))).alias("score"))
+    return co_train(_with_views(rows), rounds).select(
+        "doc_id", *[_probability(f"{v}_odds").alias(f"{v}_score") for v in VIEWS],
+        _probability("both_odds").alias("score"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

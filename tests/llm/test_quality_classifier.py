@@ -1,5 +1,7 @@
 """Co-training: accuracy on held-out documents, and what guesses add to few labels."""
 
+import random
+
 from lectern.llm import quality_classifier as qc
 from lectern.llm.tables import corpus_table, is_held_out
 
@@ -27,6 +29,20 @@ def test_few_labels_suffice(spark, small_dir):
     assert accuracy(judged) > 0.85
 
 
+def test_wording_and_many_sources_tell_documents_apart(spark):
+    # Made-up texts of equal shape: only their words, or only their sources, tell good from bad.
+    rng = random.Random(3)
+    words = [[f"{a}{b}{end}" for a in "bdfgklmn" for b in "aeiou"] for end in ("rt", "sk")]
+    rows = [(i, " ".join(rng.sample(words[i % 2], 20)), "en", "a") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    schema = "doc_id bigint, text string, lang string, source string"
+    found = qc.score_quality(spark.createDataFrame(rows, schema), labels).where("doc_id >= 200").collect()
+    assert all((r.content_score > 0.5) == (r.score > 0.5) == r.doc_id % 2 for r in found)
+    rows = [(i, " ".join(rng.sample(words[0], 20)), "en", f"site {i % 40}") for i in range(400)]
+    found = qc.score_quality(spark.createDataFrame(rows, schema), labels).where("doc_id >= 200").collect()
+    assert all((r.page_score > 0.5) == r.doc_id % 2 for r in found)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, 3), (2, "", "en", "a", 3), (None, "some words", "en", "a", None),
             (3, "one two", "en", "a", 3), (3, "one two", "en", "a", 3), (4, "x " * 90_000, "de", None, 3)]
