@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,8 @@ from lectern.llm.tables import corpus_table
 #: How a byte-level BPE vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: A run of white space too long for the encoder's pattern search.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 #: Who gets a token that crosses a boundary: the section it begins or ends in.
 RULES = ("first", "last")
 COUNTS = "struct<n_tokens:bigint,unassigned:bigint,section_tokens:array<bigint>>"
@@ -39,6 +42,21 @@ def load_encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
                              special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, however long its runs of white space are.
+
+    The pattern makes one piece of such a run, but for a last character that a
+    word follows; so the run can be encoded by itself.
+    """
+    tokens, done = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done:run.start()])
+        tokens += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
+
+
 def token_characters(text: str, tokens: Sequence[int], lengths: np.ndarray) -> np.ndarray:
     """First and last character (code point) of each token, as two rows."""
     ends = lengths[np.asarray(tokens, np.int64)].cumsum()
@@ -99,7 +117,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, rule: str = "first",
             rows = []
             for text, listed in zip(texts, given):
                 text = text or ""
-                tokens = encoding.encode_ordinary(text)
+                tokens = encode(encoding, text)
                 sections = line_sections(text) if by_line else [
                     (s["start"], s["end"]) for s in (listed if listed is not None else ())]
                 counts = attribute(token_characters(text, tokens, lengths), sections, rule) \

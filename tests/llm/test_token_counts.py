@@ -43,6 +43,14 @@ def test_matches_plain_attribution(encoding, rule):
             encoding[0], text, sections, rule)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000 "])
+def test_long_white_space(encoding, space):
+    for text in (f"a{space * 60_000}", f"{space * 60_000}word one", f"one{space * 60_000}é.{space * 3}b{space * 70_000}\nc"):
+        assert tc.encode(encoding[0], text) == encoding[0].encode_ordinary(text)
+    tokens = tc.encode(encoding[0], f"one{space * 5_000_000}two")
+    assert encoding[0].decode(tokens) == f"one{space * 5_000_000}two"
+
+
 def test_odd_rows_and_given_sections(spark):
     long = "many words here\n" * 20_000
     rows = [(1, None, None, "n"), (2, "", [(0, 0)], "n"), (None, "one two", [(0, 3), (3, 7)], None),
