@@ -50,6 +50,11 @@ def utc_month_number(col: str | Column) -> Column:
     return F.month(utc_wall_clock(col))
 
 
+def utc_date(col: str | Column) -> Column:
+    """Calendar date of a timestamp, in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_week_start(col: str | Column) -> Column:
     """The Monday of a timestamp's week, as a date, in UTC."""
     days = F.floor(F.unix_micros(_c(col)) / F.lit(86_400_000_000)).cast("int")

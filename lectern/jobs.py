@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.plans import (engagement, exams, gym, houses, keywords, lateness, logs,
-                           recommendations, retention, subscribers, trials)
+from lectern.plans import (audience, engagement, exams, failure_warnings, gym, houses, keywords, lateness,
+                           logs, periods, recommendations, retention, sessions, subscribers, trials)
+from lectern.streaming import failures, quiet, viewing
 from lectern.streaming import logs as live_logs
-from lectern.streaming import viewing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [engagement, retention, lateness, keywords, logs, exams, houses, subscribers, trials, gym,
-            recommendations, live_logs, viewing]
+_MODULES = [engagement, retention, sessions, periods, audience, lateness, keywords, logs, failure_warnings,
+            exams, houses, subscribers, trials, gym, recommendations, live_logs, viewing, failures, quiet]
 
 _NAMES = {
     engagement: ["course_ranking", "course_completion", "course_completion_scores",
@@ -23,11 +23,15 @@ _NAMES = {
                  "course_ratings_built",
                  "user_course_matrix", "course_title_lookup", "view_files_as_table"],
     retention: ["course_engagement_by_week", "chapter_drop_off", "viewer_retention"],
-    lateness: ["view_lateness"],
+    sessions: ["viewing_sessions"],
+    periods: ["course_reach_by_period", "arrival_delays_by_period"],
+    audience: ["also_watched"],
+    lateness: ["view_lateness", "views_to_backfill"],
     keywords: ["top_keywords", "keyword_counts", "course_keywords", "subtitle_tokens", "subtitle_clean_lines",
                "common_words", "boring_word_hits", "raw_word_counts"],
     logs: ["log_file_ingest", "log_quarantine", "log_level_counts", "log_monthly_counts",
            "log_month_pivot"],
+    failure_warnings: ["failure_warnings"],
     exams: ["exam_pass_flags", "exam_top_grade_flags", "exam_typed_results", "exam_bad_numbers",
             "exam_center_pass_rates", "exam_subject_stats", "exam_subject_year_pivot", "exam_modern_art_recent",
             "exam_distinct_years", "exam_pass_preview", "exam_score_roots", "exam_totals"],
@@ -35,7 +39,7 @@ _NAMES = {
              "house_model_rows", "house_holdout_split", "house_feature_encoding",
              "house_price_grid", "house_price_model", "house_price_coefficients"],
     subscribers: ["subscriber_features", "subscriber_category_index", "subscriber_one_hot",
-                  "subscriber_activity_labels", "views_forecast", "inactivity_model",
+                  "subscriber_activity_labels", "inactivity_breakdown", "views_forecast", "inactivity_model",
                   "views_forecast_coefficients", "inactivity_model_coefficients",
                   "inactivity_model_confusion", "inactivity_scores",
                   "inactivity_rule_confusion", "inactivity_rule_rates",
@@ -49,6 +53,8 @@ _NAMES = {
     live_logs: ["live_log_levels", "live_log_level_counts"],
     viewing: ["view_record_decode", "live_course_minutes", "live_course_hour_sliding",
               "live_course_leaderboard"],
+    failures: ["live_failure_impact"],
+    quiet: ["live_quiet_courses"],
 }
 
 JOBS: dict[str, Job] = {name: getattr(module, name)

@@ -1,4 +1,4 @@
-"""How late chapter views arrive, to choose a live report's watermark delay."""
+"""Chapter views on their way to the collector: how late they arrive, and which never do."""
 
 from __future__ import annotations
 
@@ -59,6 +59,21 @@ def delays_of(lags: DataFrame, shares: tuple[str, ...] = SHARES) -> DataFrame:
         "share", "delay.delay_seconds", "delay.late_views")
 
 
+def missing_views_of(views: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Rows of ``views`` that ``arrivals`` lacks; repeated rows are matched one by one.
+
+    NULL equals NULL.  Both sides are counted before they are compared, so a view
+    that is repeated very often costs one row.
+    """
+    return views.exceptAll(arrivals.select(views.columns))
+
+
+def views_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported chapter views that the collector never received."""
+    return missing_views_of(read_table(spark, data_dir, "chapter_views"),
+                            read_table(spark, data_dir, "view_arrivals"))
+
+
 def view_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark delay that keeps a given share of the chapter views."""
     return delays_of(view_lags_of(read_table(spark, data_dir, "view_arrivals")))
@@ -76,3 +91,8 @@ SELECT permille / 1000.0::DOUBLE AS share, min(needed)::BIGINT AS delay_seconds,
 FROM k, (VALUES (900), (950), (990), (999), (1000)) s(permille)
 WHERE kept * 1000 >= total * permille GROUP BY permille
 """
+
+VIEWS_TO_BACKFILL_SQL = """
+SELECT user_id, chapter_id, viewed_at FROM chapter_views
+EXCEPT ALL SELECT user_id, chapter_id, viewed_at FROM view_arrivals
+"""

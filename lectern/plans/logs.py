@@ -67,9 +67,9 @@ def parse_log_lines_of(lines: DataFrame) -> DataFrame:
          .when(F.col("logged_at").isNull(), F.lit("bad_time")).alias("reason"))
 
 
-def parsed_logs_of(lines: DataFrame) -> DataFrame:
-    """(line_id, level, logged_at) of every line that parses."""
-    parsed = _with_log_time(log_records_of(lines), "line_id", "level")
+def parsed_logs_of(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """(*keep, level, logged_at) of every line that parses."""
+    parsed = _with_log_time(log_records_of(lines, keep), *keep, "level")
     return parsed.where(F.col("logged_at").isNotNull())
 
 

@@ -13,6 +13,7 @@ month") exercises the classifier evaluation on its own.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -37,6 +38,7 @@ NUMERIC_FEATURES = ["first_sub", "age", "all_time_views", "last_month_views"]
 CATEGORICAL_FEATURES = ["payment_method_type", "country", "rebill_period_in_months"]
 REG_PARAMS = [0.01, 0.1, 0.3, 0.5, 0.7, 1.0]
 ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
+BREAKDOWN = ("country", "payment_method_type", "rebill_period_in_months")
 TRAIN_BUCKETS = 90
 VALIDATION_TRAIN_RATIO = 0.9
 
@@ -90,6 +92,24 @@ def activity_labels_of(features: DataFrame) -> DataFrame:
                            inactive_label("label").alias("inactive"))
 
 
+def inactivity_breakdown_of(subscribers: DataFrame) -> DataFrame:
+    """Active and soon inactive subscribers by date and category, with all subtotals.
+
+    ``grouped_by`` names the columns that a row distinguishes, which tells a
+    subtotal from the rows of subscribers whose country is not known.
+    """
+    active = subscribers.where(F.col("is_cancelled") == F.lit(False)).dropDuplicates(
+        ["observation_date", "subscriber_id"])
+    levels = [["observation_date", *level] for n in range(len(BREAKDOWN) + 1)
+              for level in combinations(BREAKDOWN, n)]
+    named = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in BREAKDOWN])
+    totals = active.groupingSets(levels, "observation_date", *BREAKDOWN).agg(
+        named.alias("grouped_by"), F.count("*").alias("subscribers"),
+        F.sum(inactive_label("next_month_views")).cast("bigint").alias("inactive"))
+    return totals.select("observation_date", "grouped_by", *BREAKDOWN, "subscribers", "inactive",
+                         (F.col("inactive") / F.col("subscribers")).alias("inactive_share"))
+
+
 def rule_predictions_of(features: DataFrame) -> DataFrame:
     """The fixed rule: predict inactive (1) when last month's views are 0."""
     return features.select(
@@ -212,6 +232,11 @@ def subscriber_activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_labels_of(_features(spark, data_dir))
 
 
+def inactivity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where subscribers stop watching: by country, payment method and billing period, with subtotals."""
+    return inactivity_breakdown_of(read_table(spark, data_dir, "subscribers"))
+
+
 def views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the tuned next-month views forecast per part."""
     return fit_views_forecast(_features(spark, data_dir)).metrics
@@ -322,3 +347,16 @@ SELECT count(*)::BIGINT AS rows,
             ELSE sum((label = prediction)::INT)::DOUBLE / count(*) END AS accuracy
 FROM ({_RULE_SQL})
 """
+
+INACTIVITY_BREAKDOWN_SQL = """
+WITH s AS (SELECT DISTINCT observation_date, subscriber_id, country, payment_method_type, rebill_period_in_months,
+                  CASE WHEN next_month_views > 0 THEN 0 ELSE 1 END AS label
+           FROM subscribers WHERE NOT is_cancelled)
+SELECT observation_date,
+       concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(payment_method_type) = 0 THEN 'payment_method_type' END,
+                 CASE WHEN grouping(rebill_period_in_months) = 0 THEN 'rebill_period_in_months' END) AS grouped_by,
+       country, payment_method_type, rebill_period_in_months, count(*)::BIGINT AS subscribers,
+       sum(label)::BIGINT AS inactive, sum(label) / count(*) AS inactive_share
+FROM s GROUP BY observation_date, CUBE (country, payment_method_type, rebill_period_in_months)
+"""
