@@ -22,7 +22,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +47,9 @@ BLOCK_TOKENS = 1 << 20  # a block takes documents until it has as many
 LANES = 1024
 LEAST_STEPS = 256  # a short block has fewer lanes instead of fewer steps
 SECTION_STEPS = 256  # steps between checkpoints
-FILE_BYTES = 256 << 20  # of ids, before compression
-KNOWN_WORDS = 500_000  # words a task remembers the ids of
+FILE_BYTES = 32 << 20  # of ids, before compression: what one task writes, and holds when it reads
+KNOWN_WORDS = 300_000  # words a Python process remembers the ids of
+ARRAY_CODES = {"<u2": "H", "<u4": "I"}
 
 
 class Table(NamedTuple):
@@ -157,18 +161,31 @@ class WordEncoder:
     RUN = re.compile(r"\s[ \n]|[ \n]\Z")
 
     def __init__(self, vocabulary: str, kind: str):
-        self.tokenizer, self.kind = Tokenizer.from_str(vocabulary), kind
+        self.tokenizer, self.code = Tokenizer.from_str(vocabulary), ARRAY_CODES[kind]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian integers of this encoder's kind."""
         cut = [[t] if self.RUN.search(t) else self.WORDS.findall(t) for t in (t or "" for t in texts)]
+        words = list(chain.from_iterable(cut))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        found = list(map(self.known.get, words))
+        if None in found:
+            places = [k for k, ids in enumerate(found) if ids is None]
+            new = list({words[k] for k in places})
+            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                self.known[word] = array(self.code, encoded.ids).tobytes()
+            for k in places:
+                found[k] = self.known[words[k]]
+        ends = list(accumulate(map(len, cut), initial=0))
+        return [b"".join(found[start:end]) for start, end in zip(ends, ends[1:])]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, kind: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that they share the words they know."""
+    return WordEncoder(vocabulary, kind)
 
 
 def _encoded(docs: DataFrame, vocabulary: str, kind: str, end_id: int) -> DataFrame:
@@ -178,7 +195,7 @@ def _encoded(docs: DataFrame, vocabulary: str, kind: str, end_id: int) -> DataFr
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(shared.value, kind)
+        encoder = word_encoder(shared.value, kind)
         for texts in batches:
             # A few texts at a time bound what is held beside the batch.
             yield pd.Series([ids + end for at in range(0, len(texts), 500)
@@ -247,8 +264,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id
                     ids, tokens, n_tokens, first = [], [], 0, first + n_tokens
 
     order = ["id", F.xxhash64("tokens")]  # rows that share an id are spread, too
-    files = max(1, -(-int(counts.sum()) * np.dtype(kind).itemsize // FILE_BYTES),
-                min(spark.sparkContext.defaultParallelism, int(counts.sum()) // BLOCK_TOKENS))
+    files = max(1, -(-int(counts.sum()) * np.dtype(kind).itemsize // FILE_BYTES))
     (encoded.repartitionByRange(files, *order).sortWithinPartitions(*order)
      .mapInArrow(blocks, BLOCK_SCHEMA.format(id_type))
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
