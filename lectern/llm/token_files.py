@@ -185,6 +185,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: str, kind: str) -> WordEncoder:
     """One encoder for all tasks of a Python process, so that they share the words they know."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
     return WordEncoder(vocabulary, kind)
 
 
