@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
+UNSEEN = "__unknown"  # the indexer's name for categories that it did not learn
 NO_CATEGORY = "(none)"  # stands for NULL, so that it is a category of its own
 
 
@@ -190,7 +191,11 @@ def coefficient_terms(names: Sequence[str], categorical: Sequence[str]) -> list[
 
 
 def learned_coefficients(fit) -> DataFrame:
-    """(term, coefficient, reg_param, elastic_net_param) of a tuned fit."""
-    terms = fit.coefficients.where(~F.col("term").isin("reg_param", "elastic_net_param"))
+    """(term, coefficient, reg_param, elastic_net_param) of a tuned fit.
+
+    The slot that unseen categories share learns nothing and has no row.
+    """
+    terms = fit.coefficients.where(~F.col("term").isin("reg_param", "elastic_net_param")
+                                   & ~F.endswith(F.col("term"), F.lit(f"={UNSEEN}")))
     return terms.withColumns({"reg_param": F.lit(fit.reg_param),
                               "elastic_net_param": F.lit(fit.elastic_net_param)})

@@ -20,7 +20,7 @@ from lectern.session import fresh_folder
 from lectern.sources.schemas import LOG_LINES
 from lectern.sources.streams import table_stream
 from lectern.streaming.panes import sliding_from_panes, window_starts_of_pane
-from lectern.streaming.runner import (latest_per_key, latest_rows, read_appended, run_to_end,
+from lectern.streaming.runner import (BATCH_COLUMN, latest_per_key, latest_rows, read_appended, run_to_end,
                                       start_append, start_each_batch, state_partitions_for,
                                       write_update)
 
@@ -34,7 +34,7 @@ WINDOW_COUNTS = StructType([StructField("window_start", TimestampType()),
                             StructField("level", StringType()),
                             StructField("messages", LongType())])
 PANES = ("window_start TIMESTAMP, window_end TIMESTAMP, level STRING, messages BIGINT, "
-         "batch_id BIGINT, hour INT")
+         "hour INT, batch_id BIGINT")
 
 
 def log_levels_of(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -82,9 +82,15 @@ def level_pane_counts_of(levels: DataFrame, pane: str = SLIDE,
     return level_window_counts_of(levels, pane, pane, watermark)
 
 
-def with_hour(panes: DataFrame) -> DataFrame:
-    """Panes with the number of their hour, by which the pane log is stored."""
-    return panes.withColumn("hour", hour_number(F.unix_micros("window_start")))
+def log_panes(panes: DataFrame, pane_log: str, batch_id: int) -> None:
+    """Add a micro-batch's panes to the log, which has a folder for each hour and, in it, each batch.
+
+    A retried batch overwrites its own folders.
+    """
+    (panes.withColumns({"hour": hour_number(F.unix_micros("window_start")),
+                        BATCH_COLUMN: F.lit(batch_id).cast("bigint")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", BATCH_COLUMN).parquet(pane_log))
 
 
 def hour_number(micros: Column) -> Column:
@@ -92,28 +98,31 @@ def hour_number(micros: Column) -> Column:
     return F.floor(micros / HOUR_US).cast("int")
 
 
-def panes_near(pane_log: DataFrame, updated: DataFrame, reach_us: int) -> DataFrame:
-    """Logged panes of the hours that lie within ``reach_us`` of an updated pane.
+def panes_near(pane_log: str, updated: DataFrame, reach_us: int) -> DataFrame | None:
+    """Logged panes of the hours that lie within ``reach_us`` of an updated pane; None without one.
 
-    Only the numbers of these hours reach the driver.  The log has a folder for
-    each hour, so one late line does not cause all hours up to now to be read.
+    Only the folders of these hours are listed, so the work does not grow with
+    the age of the job.  Only the numbers of the hours reach the driver.
     """
     start = F.unix_micros("window_start")
     hours = updated.select(F.explode(F.array(
         hour_number(start - reach_us), hour_number(start), hour_number(start + reach_us)))
         .alias("hour")).distinct().collect()
-    return pane_log.where(F.col("hour").isin([row.hour for row in hours]))
+    if not hours:
+        return None
+    folders = ",".join(str(row.hour) for row in hours)
+    return updated.sparkSession.read.schema(PANES).option("basePath", pane_log).parquet(
+        f"{pane_log}/hour={{{folders}}}")
 
 
-def window_updates_of(pane_log: DataFrame, updated: DataFrame,
+def window_updates_of(nearby: DataFrame, updated: DataFrame,
                       panes_per_window: int = PANES_PER_WINDOW,
                       pane_us: int = PANE_US) -> DataFrame:
     """Current counts of every window that contains an updated pane.
 
-    ``pane_log`` is the update log of pane counts (this batch included) and
-    ``updated`` the panes this batch changed.
+    ``nearby`` holds all logged panes that share a window with one of ``updated``,
+    the panes this batch changed.
     """
-    nearby = panes_near(pane_log, updated, (panes_per_window - 1) * pane_us)
     current = latest_rows(nearby, ["window_start", "level"], ["messages"])
     windows = sliding_from_panes(current, panes_per_window, pane_us, "level", "messages")
     touched = updated.select("level", F.explode(window_starts_of_pane(
@@ -133,11 +142,14 @@ def run_log_level_counts(spark: SparkSession, lines: DataFrame, folder: str) ->
     pane_log, window_log = f"{folder}/panes", f"{folder}/windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        written = write_update(with_hour(batch), pane_log, batch_id, ["hour"])
-        changed = session.read.schema(PANES).parquet(written)
-        write_update(window_updates_of(session.read.schema(PANES).parquet(pane_log), changed),
-                     window_log, batch_id)
+        batch.persist()
+        try:
+            log_panes(batch, pane_log, batch_id)
+            nearby = panes_near(pane_log, batch, (PANES_PER_WINDOW - 1) * PANE_US)
+            if nearby is not None:
+                write_update(window_updates_of(nearby, batch), window_log, batch_id)
+        finally:
+            batch.unpersist()
 
     run_to_end(start_each_batch(panes, handle, f"{folder}/checkpoint",
                                 state_partitions=state_partitions_for(spark)))

@@ -90,3 +90,18 @@ def test_unseen_holdout_category_is_kept(spark):
     assert enc[holdout_id].part == "holdout"
     sizes = {len(r.features) for r in enc.values()}
     assert len(sizes) == 1
+
+
+def test_coefficients_reproduce_the_metrics(spark, small_dir):
+    rows = houses.house_price_coefficients(spark, small_dir).collect()
+    learned = {r.term: r.coefficient for r in rows}
+    parts = houses.modelling_parts_of(houses._houses(spark, small_dir)).toPandas()
+    categories = {f"{c}={v}" for c in houses.CATEGORICAL_FEATURES for v in parts[c].unique()}
+    numbers = [t for t in learned if "=" not in t and t != "intercept"]
+    assert set(learned) - {"intercept", *numbers} <= categories and len(learned) == len(rows)
+    predicted = learned["intercept"] + sum(learned[n] * parts[n] for n in numbers)
+    for c in houses.CATEGORICAL_FEATURES:
+        predicted += [learned.get(f"{c}={v}", 0.0) for v in parts[c]]
+    for r in houses.house_price_model(spark, small_dir).collect():
+        error = (predicted - parts.label)[parts.part == r.part]
+        assert r.rmse == pytest.approx(np.sqrt((error ** 2).mean()), rel=1e-6)
