@@ -20,9 +20,9 @@ from lectern.session import fresh_folder
 from lectern.sources.schemas import LOG_LINES
 from lectern.sources.streams import table_stream
 from lectern.streaming.panes import sliding_from_panes, window_starts_of_pane
-from lectern.streaming.runner import (BATCH_COLUMN, latest_per_key, latest_rows, read_appended, run_to_end,
+from lectern.streaming.runner import (latest_per_key, latest_rows, read_appended, read_folders, run_to_end,
                                       start_append, start_each_batch, state_partitions_for,
-                                      write_update)
+                                      write_by_folder, write_update)
 
 WINDOW = "2 minutes"
 SLIDE = "5 seconds"
@@ -83,14 +83,8 @@ def level_pane_counts_of(levels: DataFrame, pane: str = SLIDE,
 
 
 def log_panes(panes: DataFrame, pane_log: str, batch_id: int) -> None:
-    """Add a micro-batch's panes to the log, which has a folder for each hour and, in it, each batch.
-
-    A retried batch overwrites its own folders.
-    """
-    (panes.withColumns({"hour": hour_number(F.unix_micros("window_start")),
-                        BATCH_COLUMN: F.lit(batch_id).cast("bigint")})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour", BATCH_COLUMN).parquet(pane_log))
+    """Add a micro-batch's panes to the log, which has a folder for each hour."""
+    write_by_folder(panes.withColumn("hour", hour_number(F.unix_micros("window_start"))), pane_log, batch_id, "hour")
 
 
 def hour_number(micros: Column) -> Column:
@@ -108,11 +102,7 @@ def panes_near(pane_log: str, updated: DataFrame, reach_us: int) -> DataFrame |
     hours = updated.select(F.explode(F.array(
         hour_number(start - reach_us), hour_number(start), hour_number(start + reach_us)))
         .alias("hour")).distinct().collect()
-    if not hours:
-        return None
-    folders = ",".join(str(row.hour) for row in hours)
-    return updated.sparkSession.read.schema(PANES).option("basePath", pane_log).parquet(
-        f"{pane_log}/hour={{{folders}}}")
+    return read_folders(updated.sparkSession, pane_log, PANES, "hour", [row.hour for row in hours]) if hours else None
 
 
 def window_updates_of(nearby: DataFrame, updated: DataFrame,
