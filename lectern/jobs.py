@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.plans import (audience, engagement, exams, failure_warnings, gym, houses, keywords, lateness,
-                           logs, periods, recommendations, retention, sessions, subscribers, trials)
-from lectern.streaming import failures, quiet, viewing
+from lectern.plans import (audience, demand, engagement, exams, failure_warnings, gym, houses, keywords, lateness,
+                           logs, periods, recommendations, retention, segments, sessions, subscribers, trials)
+from lectern.streaming import failures, ingest, quiet, viewing
 from lectern.streaming import logs as live_logs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [engagement, retention, sessions, periods, audience, lateness, keywords, logs, failure_warnings,
-            exams, houses, subscribers, trials, gym, recommendations, live_logs, viewing, failures, quiet]
+_MODULES = [engagement, retention, sessions, segments, demand, periods, audience, lateness, keywords, logs, failure_warnings,
+            exams, houses, subscribers, trials, gym, recommendations, live_logs, viewing, ingest, failures, quiet]
 
 _NAMES = {
     engagement: ["course_ranking", "course_completion", "course_completion_scores",
@@ -22,8 +22,10 @@ _NAMES = {
                  "user_course_view_counts", "unscorable_views", "course_reach",
                  "course_ratings_built",
                  "user_course_matrix", "course_title_lookup", "view_files_as_table"],
-    retention: ["course_engagement_by_week", "chapter_drop_off", "viewer_retention"],
+    retention: ["course_engagement_by_week", "chapter_drop_off", "viewer_retention", "course_finish_times"],
     sessions: ["viewing_sessions"],
+    segments: ["viewer_segments"],
+    demand: ["course_demand_forecast"],
     periods: ["course_reach_by_period", "arrival_delays_by_period"],
     audience: ["also_watched"],
     lateness: ["view_lateness", "views_to_backfill"],
@@ -53,6 +55,7 @@ _NAMES = {
     live_logs: ["live_log_levels", "live_log_level_counts"],
     viewing: ["view_record_decode", "live_course_minutes", "live_course_hour_sliding",
               "live_course_leaderboard"],
+    ingest: ["live_view_ingest"],
     failures: ["live_failure_impact"],
     quiet: ["live_quiet_courses"],
 }

@@ -64,6 +64,46 @@ def viewer_retention_of(views: DataFrame) -> DataFrame:
     return counts.withColumn("share", safe_ratio("viewers", size))
 
 
+def finish_times_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(user_id, course_id, taken_us): how long each viewer took to finish each course.
+
+    A course is finished with the view by which over nine tenths of its chapters
+    have been seen; ``taken_us`` counts from the first view and is NULL for those
+    who have not finished.
+    """
+    first_seen = (scorable_views(views).where(F.col("viewed_at").isNotNull())
+                  .groupBy("user_id", "chapter_id").agg(F.min(F.unix_micros("viewed_at")).alias("at")))
+    # one row per viewer and chapter, so a window never exceeds a course's chapters
+    in_order = Window.partitionBy("user_id", "course_id").orderBy("at")
+    counted = first_seen.join(catalogue_with_totals(chapters), "chapter_id").withColumn(
+        "seen", F.row_number().over(in_order))
+    finished = F.min(F.when(F.col("seen") * 10 > F.col("chapters_total") * 9, F.col("at")))
+    return counted.groupBy("user_id", "course_id").agg((finished - F.min("at")).alias("taken_us"))
+
+
+def course_finish_times_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """(course_id, viewers, finishers, median_seconds, p90_seconds) of every course with a viewer.
+
+    Times are counted by the hour first.  That tells in which hour a quantile
+    lies, so only times of one course and hour are ever put in order together.
+    """
+    each = finish_times_of(views, chapters)
+    counts = each.groupBy("course_id").agg(F.count("*").alias("viewers"), F.count("taken_us").alias("finishers"))
+    taken = each.where(F.col("taken_us").isNotNull()).select(
+        "course_id", "taken_us", F.floor(F.col("taken_us") / 3_600_000_000).alias("hour"))
+    hours = Window.partitionBy("course_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = taken.groupBy("course_id", "hour").agg(F.count("*").alias("n")).withColumn(
+        "earlier", F.coalesce(F.sum("n").over(hours), F.lit(0)))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("course_id", "hour").orderBy("taken_us"))
+    placed = taken.join(earlier, ["course_id", "hour"]).withColumn("place", place).join(counts, "course_id")
+    half, nine_tenths = (F.ceil(F.col("finishers") * n / 10) for n in (5, 9))
+    seconds = F.col("taken_us") / 1_000_000
+    times = placed.groupBy("course_id").agg(
+        F.max(F.when(F.col("place") == half, seconds)).alias("median_seconds"),
+        F.max(F.when(F.col("place") == nine_tenths, seconds)).alias("p90_seconds"))
+    return counts.join(times, "course_id", "left")
+
+
 # ---------------------------------------------------------------- table layer
 
 def course_engagement_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +123,12 @@ def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewer_retention_of(read_table(spark, data_dir, "chapter_views"))
 
 
+def course_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewers finish each course, and how long they take."""
+    return course_finish_times_of(read_table(spark, data_dir, "chapter_views"),
+                                  read_table(spark, data_dir, "chapters"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ENGAGEMENT_BY_WEEK_SQL = """
@@ -117,3 +163,16 @@ SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, count(*
        count(*)::DOUBLE / any_value(size) AS share
 FROM a JOIN f USING (user_id) JOIN n USING (cohort_week) GROUP BY ALL
 """
+
+COURSE_FINISH_TIMES_SQL = """
+WITH c AS (SELECT DISTINCT chapter_id, course_id FROM chapters),
+t AS (SELECT course_id, count(*) AS total FROM c GROUP BY course_id),
+f AS (SELECT user_id, course_id, chapter_id, min(epoch_us(viewed_at)) AS seen_at
+      FROM chapter_views JOIN c USING (chapter_id)
+      WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, course_id ORDER BY seen_at) AS seen FROM f JOIN t USING (course_id)),
+u AS (SELECT user_id, course_id, min(seen_at) FILTER (WHERE seen * 10 > total * 9) - min(seen_at) AS taken FROM n GROUP BY ALL)
+SELECT course_id, count(*)::BIGINT AS viewers, count(taken)::BIGINT AS finishers,
+       quantile_disc(taken, 0.5) / 1e6 AS median_seconds, quantile_disc(taken, 0.9) / 1e6 AS p90_seconds
+FROM u GROUP BY course_id
+"""

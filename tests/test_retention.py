@@ -21,6 +21,7 @@ VIEWS = "user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP"
     (retention.course_engagement_by_week, retention.ENGAGEMENT_BY_WEEK_SQL),
     (retention.chapter_drop_off, retention.CHAPTER_DROP_OFF_SQL),
     (retention.viewer_retention, retention.VIEWER_RETENTION_SQL),
+    (retention.course_finish_times, retention.COURSE_FINISH_TIMES_SQL),
     (lateness.view_lateness, lateness.VIEW_LATENESS_SQL),
     (keywords.course_keywords, keywords.COURSE_KEYWORDS_SQL),
 ])
