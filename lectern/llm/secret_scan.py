@@ -25,8 +25,9 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ASSIGNED_HINTS = ("passw", "secret", "token", "api")
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
-#: Base64 of a DER sequence or of an OpenSSH key's first bytes, perhaps over several lines.
-KEY_START = re.compile(r"M[C-I][A-Za-z0-9+/]{22}|b3BlbnNzaC1rZXktdjE")
+#: Base64 of a DER sequence, of an OpenSSH key's first bytes or of "-----BEGIN ", perhaps over several lines.
+KEY_START = re.compile(r"M[C-I][A-Za-z0-9+/]{22}|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi")
+KEY_END = re.compile(r"-----END [A-Z0-9 ]+-----\r?\n?")
 #: Between two lines of an encoded key: a line break, maybe escaped as in JSON, and an indent.
 LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 BASE64_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
@@ -36,6 +37,8 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "key", "signed")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+#: The first bytes of the identifiers of password-based encryption, PKCS#5 and PKCS#12.
+ENCRYPTIONS = tuple(b"\x2a\x86\x48\x86\xf7\x0d\x01" + last for last in (b"\x05", b"\x0c"))
 
 
 class Span(NamedTuple):
@@ -73,19 +76,29 @@ def private_key_length(data: bytes) -> int | None:
     outer = _element(data, 0)
     if not outer or outer[0] != SEQUENCE:
         return None
-    at, tags = outer[1], []
+    at, tags, first = outer[1], [], None
     while at < outer[2]:
         inner = _element(data[:outer[2]], at)
         if not inner:
             return None
         tags.append(inner[0])
-        at = inner[2]
-    # PKCS#8, elliptic curve and RSA private keys, all of which begin with a version
+        first, at = first or inner, inner[2]
+    # PKCS#8, elliptic curve, RSA and DSA private keys, all of which begin with a version
     known = tags[:3] == [INTEGER, SEQUENCE, OCTETS] or tags[:2] == [INTEGER, OCTETS] \
-        or tags[:9] == [INTEGER] * 9
+        or tags[:9] == [INTEGER] * 9 or tags == [INTEGER] * 6
+    if tags == [SEQUENCE, OCTETS]:  # encrypted PKCS#8 begins with the way it is encrypted
+        method = _element(data[:first[2]], first[1])
+        known = method is not None and data[method[1]:method[2]].startswith(ENCRYPTIONS)
     return outer[2] if known else None
 
 
+def armoured_key_length(data: bytes) -> int | None:
+    """Bytes of a key file, with its BEGIN and END lines, at the start of ``data``; None if there is none."""
+    text = data.decode("latin-1")
+    end = KEY_END.search(text)
+    return end.end() if end and _encoded_keys(text[:end.start()]) else None
+
+
 def _encoded_keys(text: str) -> list[Span]:
     found, past = [], 0
     for start in KEY_START.finditer(text):
@@ -96,7 +109,7 @@ def _encoded_keys(text: str) -> list[Span]:
         if len(letters) % 4 == 1:
             letters = letters[:-1]
         data = base64.b64decode(letters + "=" * (-len(letters) % 4))
-        length = private_key_length(data)
+        length = armoured_key_length(data) if data.startswith(b"-----BEGIN ") else private_key_length(data)
         if length:
             need = -(-length * 4 // 3)
             past = start.start() + need

@@ -30,11 +30,15 @@ CURVE = der(0x30, der(2, b"\1"), der(4, bytes(range(32))))
 block = lambda data: len(data).to_bytes(4, "big") + data
 OPENSSH = (b"openssh-key-v1\0" + block(b"none") + block(b"none") + block(b"") + b"\0\0\0\1"
            + block(bytes(51)) + block(bytes(range(136))))
+DSA = der(0x30, der(2, b"\0"), *[number(n, n) for n in (128, 20, 128, 128, 20)])
+PBES2 = der(6, b"\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d")
+ENCRYPTED = der(0x30, der(0x30, PBES2, der(0x30, number(40))), der(4, bytes(range(128))))
+KEYS = [RSA, PKCS8, CURVE, OPENSSH, DSA, ENCRYPTED]
 b64 = lambda data: base64.b64encode(data).decode()
 url = lambda data: base64.urlsafe_b64encode(json.dumps(data).encode()).decode().rstrip("=")
 
 
-@pytest.mark.parametrize("key", [RSA, PKCS8, CURVE, OPENSSH])
+@pytest.mark.parametrize("key", KEYS)
 def test_encoded_keys_are_found_to_the_byte(key):
     wrapped = "\n".join(re.findall(".{1,64}", b64(key)))
     for encoded in (b64(key), wrapped):
@@ -44,7 +48,7 @@ def test_encoded_keys_are_found_to_the_byte(key):
     assert not [s for s in sc.find_secrets(b64(broken) + " .") if s.kind == "key"]
 
 
-@pytest.mark.parametrize("key", [RSA, PKCS8, CURVE, OPENSSH])
+@pytest.mark.parametrize("key", KEYS)
 @pytest.mark.parametrize("line_break", ["\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"])
 def test_keys_with_escaped_or_indented_lines_are_found_to_the_byte(key, line_break):
     encoded = line_break.join(re.findall(".{1,32}", b64(key)))
@@ -55,6 +59,25 @@ def test_keys_with_escaped_or_indented_lines_are_found_to_the_byte(key, line_bre
     assert ("key", start, start + len(encoded)) in sc.find_secrets(text.replace("-----END", "More"))
 
 
+@pytest.mark.parametrize("key", KEYS)
+def test_key_files_encoded_once_more(key):
+    lines = "\n".join(re.findall(".{1,64}", b64(key)))
+    whole = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+    encoded = b64(whole.encode())
+    text = f"é tls.key: {encoded}\nmore: words"
+    start = text.index(encoded)
+    assert [s for s in sc.find_secrets(text) if s.kind == "key"] == [("key", start, start + len(encoded))]
+    for damaged in (whole[:-30], whole.replace(lines, lines[:-8]), whole.replace(lines, b64(bytes(200)))):
+        assert not [s for s in sc.find_secrets(f"x: {b64(damaged.encode())} .") if s.kind == "key"]
+
+
+def test_other_structures_are_not_keys():
+    # A digest with its algorithm has the shape of an encrypted key, but names no encryption.
+    digest = der(0x30, der(0x30, der(6, b"\x60\x86\x48\x01\x65\x03\x04\x02\x01"), der(5)), der(4, bytes(range(32))))
+    numbers = der(0x30, *[number(30, n) for n in range(5)])
+    assert not [s for data in (digest, numbers) for s in sc.find_secrets(b64(data) + " .") if s.kind == "key"]
+
+
 def test_hex_keys_and_signed_tokens():
     assert ("key", 0, 2 * len(CURVE)) in sc.find_secrets(CURVE.hex())
     token = f"{url({'alg': 'HS256'})}.{url({'sub': 'x'})}.c2ln"
