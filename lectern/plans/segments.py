@@ -43,9 +43,9 @@ def viewer_measures_of(views: DataFrame) -> DataFrame:
     each = daily.groupBy("user_id").agg(
         F.sum("n").alias("views"), F.count_distinct("chapter_id").alias("chapters"),
         F.count_distinct("day").alias("active_days"), F.max("day").alias("last_day"))
-    latest = dated.agg(F.max(utc_date("viewed_at")).alias("latest"))
-    return each.join(latest).select("user_id", "views", "chapters", "active_days",
-                                    F.datediff("latest", "last_day").alias("days_since_last"))
+    latest = dated.select(F.max(utc_date("viewed_at"))).scalar()
+    return each.select("user_id", "views", "chapters", "active_days",
+                       F.datediff(latest, "last_day").alias("days_since_last"))
 
 
 def _logs(measures: DataFrame) -> DataFrame:
