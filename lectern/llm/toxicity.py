@@ -1,13 +1,16 @@
 """Toxicity of documents by a weighted grammar over clauses.
 
-Small finite-state transducers read a clause word by word and pass on a weight:
-one for negation (``not an idiot``), one for reported speech (``he said: fool``),
-one for a target (``you``) and one for threats.  Composed, they say how much an
-abusive word counts where it stands.  A document's evidence for a word stem is
-the sum over its clauses.
-
-Which stems are abusive, how much evidence each needs and how sure it makes us
-is learned from labelled documents.  Stems rather than words are learned, as
+Small finite-state transducers read the classes of a clause's words one by one,
+rewrite some of them and give each a weight.  One finds threats, which need a
+violent verb aimed at a person (``kill you``, but not ``you kill time``); one
+marks what follows a target (``you``); one turns round what follows a negation
+(``not an idiot``); one discounts reported speech (``he said: fool``).  They are
+composed into a single table, whose weight says how much an abusive word counts
+where it stands.  A document's evidence for a word stem is the sum over its
+clauses.
+
+The insults themselves, how much evidence each needs and how sure it makes us
+are learned from labelled documents.  Stems rather than words are learned, as
 many languages inflect their insults.
 """
 
@@ -16,7 +19,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,14 +30,26 @@ from pyspark.sql import functions as F
 
 from lectern.llm.tables import corpus_table, is_held_out
 
-#: Word classes that the transducers react to, in English, German, Spanish and French.
-NEGATIONS = frozenset("not never no nicht nie kein keine nunca jamás pas jamais".split())
-REPORTS = frozenset("said says wrote called quoted sagte schrieb dijo escribió dit écrit".split())
-TARGETS = frozenset("you your he she they du ihr sie tú usted ellos vous toi ils elles".split())
-THREATS = frozenset("kill hurt destroy beat töten schlagen matar golpear tuer frapper".split())
-THREAT = "(threat)"  # stands for any threat against a target; no word begins like it
+#: Word classes in English, German, Spanish and French.  Verbs of violence are stems.
+NEGATIONS = "not never no nicht nie kein keine nunca jamás pas jamais".split()
+REPORTS = "said says wrote called quoted sagte schrieb dijo escribió dit écrit".split()
+SUBJECTS = "your he she they du ihr tú usted ellos ils elles".split()
+PERSONS = "you him her them everyone sie ihn ihnen ustedes vous toi eux".split()
+OBJECTS = "dich dir euch te os".split()  # stand before or after their verb
+BYSTANDERS = "for with without before after für mit ohne por con sin pour avec sans".split()
+VIOLENCE = tuple("kill murder hurt destroy beat strangl töte ermord schlag verprügel matar asesin "
+                 "golpe tuer frapper assassin".split())
+THREAT = "(threat)"  # stands for any threat against a person; no word begins like it
+
+CLASSES = {word: name for name, words in {
+    "negation": NEGATIONS, "report": REPORTS, "subject": SUBJECTS, "person": PERSONS,
+    "object": OBJECTS, "bystander": BYSTANDERS}.items() for word in words}
+#: "between" is any word between a violent verb and its possible object.
+ALPHABET = (*dict.fromkeys(CLASSES.values()), "violence", "between", "threat", "other")
 
 NEGATION_REACH = 3  # words after a negation that it turns round
+VERB_REACH = 2  # words between a violent verb and the person after it
+OBJECT_REACH = 4  # words between an object and the violent verb after it
 NEGATED, REPORTED, TARGETED, PLAIN = 0.25, 0.5, 1.5, 1.0
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -55,21 +71,99 @@ class Pattern(NamedTuple):
     chance: float
 
 
+class Transducer(NamedTuple):
+    """Moves from (state, class read) to (next state, class written, weight)."""
+
+    start: Hashable
+    moves: dict[tuple[Hashable, str], tuple[Hashable, str, float]]
+
+
+def threat_transducer() -> Transducer:
+    """Writes ``threat`` where a violent verb and the person it is aimed at have both been read."""
+    moves = {}
+    states = ["calm", *(("verb", k) for k in range(VERB_REACH + 1)),
+              *(("object", k) for k in range(OBJECT_REACH + 1))]
+    for state in states:
+        kind, left = ("calm", 0) if state == "calm" else state
+        waits = (kind, left - 1) if left else "calm"
+        for read in ALPHABET:
+            moves[state, read] = (waits if kind == "object" else "calm"), read, PLAIN
+        moves[state, "object"] = ("object", OBJECT_REACH), "object", PLAIN
+        moves[state, "violence"] = ("verb", VERB_REACH), "violence", PLAIN
+        if kind == "verb":
+            moves[state, "other"] = waits, "between", PLAIN
+            moves[state, "person"] = moves[state, "object"] = "calm", "threat", PLAIN
+        elif kind == "object":
+            moves[state, "violence"] = "calm", "threat", PLAIN
+    return Transducer("calm", moves)
+
+
+def target_transducer() -> Transducer:
+    """Gives more weight to what is said once a person has been named."""
+    moves = {}
+    for read in ALPHABET:
+        names = read in ("subject", "person", "object", "threat")
+        moves["nobody", read] = ("somebody" if names else "nobody"), read, PLAIN
+        moves["somebody", read] = "somebody", read, PLAIN if read == "threat" else TARGETED
+    return Transducer("nobody", moves)
+
+
+def negation_transducer() -> Transducer:
+    """Takes weight from the words after a negation; a verb and its object count as one word."""
+    moves = {}
+    for left in range(NEGATION_REACH + 1):
+        for read in ALPHABET:
+            after = left if read in ("violence", "between") else max(0, left - 1)
+            moves[left, read] = after, read, NEGATED if left else PLAIN
+        moves[left, "negation"] = NEGATION_REACH, "negation", NEGATED
+    return Transducer(0, moves)
+
+
+def report_transducer() -> Transducer:
+    """Takes weight from what somebody is said to have said."""
+    moves = {}
+    for read in ALPHABET:
+        moves["own", read] = "own", read, PLAIN
+        moves["reported", read] = "reported", read, REPORTED
+    moves["own", "report"] = moves["reported", "report"]
+    return Transducer("own", moves)
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with all that ``first`` writes."""
+    start = (first.start, second.start)
+    moves, reached, left = {}, {start}, [start]
+    while left:
+        one, other = left.pop()
+        for read in ALPHABET:
+            one_next, between, weight = first.moves[one, read]
+            other_next, written, factor = second.moves[other, between]
+            after = (one_next, other_next)
+            moves[(one, other), read] = after, written, weight * factor
+            if after not in reached:
+                reached.add(after)
+                left.append(after)
+    return Transducer(start, moves)
+
+
+#: Threats come first, so that the others see them as one thing.
+PARTS = (threat_transducer(), target_transducer(), negation_transducer(), report_transducer())
+GRAMMAR = reduce(compose, PARTS)
+
+
+def word_class(word: str) -> str:
+    """The class of a lower-cased word."""
+    return CLASSES.get(word) or ("violence" if word.startswith(VIOLENCE) else "other")
+
+
 def weighted_words(clause: str) -> Iterator[tuple[str, float]]:
-    """Each word of a lower-cased clause with the weight that the transducers give it."""
-    words = WORD.findall(clause)
-    aim = TARGETED if not TARGETS.isdisjoint(words) else PLAIN
-    negated, reported = 0, PLAIN
-    for word in words:
-        if word in NEGATIONS:
-            negated = NEGATION_REACH + 1
-        elif word in REPORTS:
-            reported = REPORTED
-        weight = (NEGATED if negated else PLAIN) * reported
-        yield word, weight * aim
-        if word in THREATS and aim == TARGETED:
+    """Each word of a lower-cased clause with the weight that the grammar gives it."""
+    state, moves = GRAMMAR
+    for word in WORD.findall(clause):
+        state, written, weight = moves[state, word_class(word)]
+        yield word, weight
+        if written == "threat":
             yield THREAT, weight
-        negated = max(0, negated - 1)
 
 
 def _stems(word: str) -> list[str]:
@@ -169,7 +263,7 @@ def stem_finder(patterns: list[Pattern]) -> re.Pattern:
     """One expression that finds any pattern's stem, or the words that make a threat."""
     sought = {p.stem.rstrip("$") for p in patterns}
     if any(stem[0] == THREAT[0] for stem in sought):
-        sought = {stem for stem in sought if stem[0] != THREAT[0]} | THREATS
+        sought = {stem for stem in sought if stem[0] != THREAT[0]} | set(VIOLENCE)
     return re.compile("|".join(map(re.escape, sorted(sought))))
 
 
@@ -207,7 +301,10 @@ def score_toxicity(docs: DataFrame, patterns: list[Pattern], id_col: str = "doc_
 
 
 def without_toxic(docs: DataFrame, patterns: list[Pattern], text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose text scores below one half, all columns kept."""
+    """Rows of ``docs`` whose text scores below one half, all columns kept.
+
+    NULL and empty texts stay.
+    """
     return docs.where(toxicity_score(F.col(text_col), patterns) < 0.5)
 
 

@@ -29,9 +29,31 @@ def test_transducers_compose(clause, weight):
     assert dict(tx.weighted_words(clause))["fool"] == weight
 
 
-def test_threat_needs_a_target():
-    assert "(threat)" in dict(tx.weighted_words("kill you"))
-    assert "(threat)" not in dict(tx.weighted_words("kill time"))
+@pytest.mark.parametrize("clause, threatens", [
+    # Threats made up for the test.
+    ("kill you", True), ("i am going to murder you", True), ("he killed you", True),
+    ("we will destroy every one of them", False), ("we will beat all of you", True),
+    ("ich werde dich morgen töten", True), ("te voy a matar", True), ("je vais te tuer", True),
+    ("kill time", False), ("they kill weeds", False), ("you should kill time", False),
+    ("sie töten unkraut", False), ("i would kill for you", False), ("kill your process", False)])
+def test_threats_are_aimed_at_a_person(clause, threatens):
+    assert ("(threat)" in dict(tx.weighted_words(clause))) == threatens
+
+
+def test_composed_grammar_does_what_its_parts_do_in_turn():
+    rng = random.Random(4)
+    words = [*tx.CLASSES, "killing", "hurts", *["stone", "river"] * 8]
+    for _ in range(2_000):
+        clause = rng.choices(words, k=rng.randint(0, 12))
+        read, weights = [tx.word_class(w) for w in clause], [1.0] * len(clause)
+        for part in tx.PARTS:
+            state = part.start
+            for k, symbol in enumerate(read):
+                state, read[k], weight = part.moves[state, symbol]
+                weights[k] *= weight
+        plain = [pair for word, symbol, weight in zip(clause, read, weights)
+                 for pair in [(word, weight), (tx.THREAT, weight)][:1 + (symbol == "threat")]]
+        assert list(tx.weighted_words(" ".join(clause))) == plain
 
 
 def test_learns_words_and_stems():
