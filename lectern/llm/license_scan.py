@@ -1,7 +1,7 @@
 """Finding licence notices in texts by patience alignment with templates.
 
-A text that shares a telling word with a template is compared with it around
-that word.  Words that occur once on both sides are anchors; the longest run of
+A template is compared with the text around each of its telling words.  It has
+more of these than a notice may lack, so that no notice goes without one.  Words that occur once on both sides are anchors; the longest run of
 anchors in the same order on both sides is kept, and the gaps between them are
 aligned in the same way.  The share of the template's words that find a partner
 is its coverage, so that reworded, reflowed and partly cut notices are found.
@@ -9,10 +9,11 @@ is its coverage, so that reworded, reflowed and partly cut notices are found.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence, Set
 from typing import NamedTuple
 
 import pandas as pd
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from lectern.llm.tables import corpus_table
 
+WORD = re.compile(r"\w+")
+
 #: Kind and version of the GNU licences.  The first LGPL was later renamed from "Library".
 GNU_LICENSES = {
     "GPL-1.0": (("", "1"),), "GPL-2.0": (("", "2"),), "GPL-3.0": (("", "3"),),
@@ -52,9 +55,17 @@ BSD_NAMES = (
     "endorse or promote products derived from this software without specific prior written "
     "permission.")
 
+#: Creative Commons licences by the parts of their names.
+CC_PARTS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+CC_LICENSES = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CC_NOTICES = (
+    "Licensed under CC {} 4.0.",
+    "Under a Creative Commons {} 4.0 International License.",
+)
+
 #: Customary notices by SPDX identifier; several texts may stand for one licence.
 #: "BSD" is a notice that ends before the conditions which tell the BSD licences apart.
-NOTICES: dict[str, tuple[str, ...]] = {
+WORDINGS: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -62,31 +73,55 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Under the terms of the Apache License 2.0.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Under the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, Version 2.0.",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
     ),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted.",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     **{name: tuple(text.format(*kind) for kind in kinds for text in GNU_NOTICES)
        for name, kinds in GNU_LICENSES.items()},
     "BSD": (BSD_START,),
     "BSD-2-Clause": (BSD_START + BSD_CONDITIONS,),
     "BSD-3-Clause": (BSD_START + BSD_CONDITIONS + BSD_NAMES,),
     "BSD-4-Clause": (BSD_START + BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES,),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
-    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",),
-    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.",),
+    **{f"CC-{kind}-4.0": tuple(text.format(name) for text, name in zip(
+        CC_NOTICES, (kind, "-".join(CC_PARTS[part] for part in kind.split("-")))))
+       for kind in CC_LICENSES},
     "all-rights-reserved": ("All rights reserved.",),
 }
+UNREGISTERED = ("BSD", "all-rights-reserved")  # have no SPDX identifier
+NOTICES = {name: texts if name in UNREGISTERED else (*texts, f"SPDX-License-Identifier: {name}")
+           for name, texts in WORDINGS.items()}
 
 #: Words that tell licences apart: where a template has them, a notice must have them in a row.
-DECISIVE = tuple(phrase.split() for phrase in (
+DECISIVE = tuple(WORD.findall(phrase.lower()) for phrase in (
     "gnu general", "library general", "lesser general", "affero general",
-    "version 1", "version 2", "version 2 1", "version 3", "advertising materials", "endorse or promote"))
+    "version 1", "version 2", "version 2 1", "version 3", "advertising materials", "endorse or promote",
+    "mit license", "apache license", "isc license", "mozilla public license", "eclipse public license 2 0",
+    "boost software license", "license 2 0", "v 2 0", "version 2 0", "version 1 0",
+    *(f"CC {kind} 4 0" for kind in CC_LICENSES),
+    *(f"Commons {'-'.join(CC_PARTS[part] for part in kind.split('-'))} 4 0" for kind in CC_LICENSES),
+    *(f"SPDX-License-Identifier: {name}" for name in NOTICES)))
 
-WORD = re.compile(r"\w+")
 LEAST_COVERAGE = 0.8
-SHORT_WORDS = 12  # templates up to this length differ in single words and must match in full
-TELLING_WORDS = 3  # longest words of a template, one of which a notice must hold
 NOTICE = "array<struct<license:string,start:int,end:int,coverage:double>>"
 
 
@@ -102,23 +137,39 @@ class Notice(NamedTuple):
 class Template(NamedTuple):
     license: str
     words: list[str]
-    telling: dict[str, int]  # word to its first place
+    needed: int  # words that must find a partner
+    telling: dict[str, list[int]]  # word to its places
     decisive: list[range]  # places of the words that tell it from other licences
 
 
-def templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
-    """Split the notices into words and pick their telling ones."""
+def templates(notices: Mapping[str, Sequence[str]], every_word: bool = False) -> list[Template]:
+    """Split the notices into words and pick their telling ones, or all of them.
+
+    The longest words are telling, until they fill one place more than a notice may lack.
+    """
     found = []
     for name, texts in notices.items():
         for text in texts:
             words = WORD.findall(text.lower())
-            longest = sorted(set(words), key=lambda w: (-len(w), w))[:TELLING_WORDS]
+            needed = math.ceil(LEAST_COVERAGE * len(words))
+            places: dict[str, list[int]] = {}
+            for k, word in enumerate(words):
+                places.setdefault(word, []).append(k)
+            telling: dict[str, list[int]] = {}
+            for word in sorted(places, key=lambda w: (-len(w), w)):
+                if every_word or sum(map(len, telling.values())) <= len(words) - needed:
+                    telling[word] = places[word]
             decisive = [range(k, k + len(phrase)) for phrase in DECISIVE
                         for k in range(len(words)) if words[k:k + len(phrase)] == phrase]
-            found.append(Template(name, words, {w: words.index(w) for w in longest}, decisive))
+            found.append(Template(name, words, needed, telling, decisive))
     return found
 
 
+def _may_hold(words: Set[str], template: Template) -> bool:
+    """Whether enough places of the template have a word among ``words``."""
+    return sum(map(words.__contains__, template.words)) >= template.needed
+
+
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, sorted by their first number, whose second rises too."""
     tops: list[int] = []
@@ -175,8 +226,8 @@ def find_notices(text: str | None, known: list[Template]) -> list[Notice]:
     these are present; equal numbers of words are decided by coverage.
     """
     text = text or ""
-    lowered = text.lower()
-    likely = [t for t in known if any(w in lowered for w in t.telling)]
+    held = set(WORD.findall(text.lower()))
+    likely = [t for t in known if _may_hold(held, t)]
     if not likely:
         return []
     spans = [m.span() for m in WORD.finditer(text)]
@@ -187,15 +238,18 @@ def find_notices(text: str | None, known: list[Template]) -> list[Notice]:
     found = []
     for template in likely:
         size, slack = len(template.words), 2 + len(template.words) // 5
-        needed = size if size <= SHORT_WORDS else LEAST_COVERAGE * size
-        past = -1
-        for hit, offset in sorted((k, o) for w, o in template.telling.items()
-                                  for k in places.get(w, ())):
-            if hit <= past:
+        past, tried = -1, set()
+        for hit, offset in sorted((k, o) for w, offsets in template.telling.items()
+                                  for o in offsets for k in places.get(w, ())):
+            if hit <= past or hit - offset in tried:
                 continue
+            tried.add(hit - offset)
             first = max(past + 1, hit - offset - slack)
-            pairs = patience_align(template.words, words[first:hit - offset + size + slack])
-            if len(pairs) >= needed and _is_decided(template, pairs):
+            near = words[first:hit - offset + size + slack]
+            if not _may_hold(set(near), template):
+                continue
+            pairs = patience_align(template.words, near)
+            if len(pairs) >= template.needed and _is_decided(template, pairs):
                 start, past = first + pairs[0][1], first + pairs[-1][1]
                 if past - start < size + slack:
                     found.append((len(pairs), start, past, template.license, len(pairs) / size))

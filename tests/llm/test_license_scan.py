@@ -58,6 +58,42 @@ def test_reworded_repeated_and_foreign_notices():
     assert found("Licensed under CC BY-SA 4.0.") == [("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0")]
 
 
+@pytest.mark.parametrize("name, text", [
+    ("MIT", MIT.replace("associated documentation files", "its manuals").replace(
+        "without restriction", "without limitation")),
+    ("Apache-2.0", "Distributed under the terms of the Apache License 2.0"),
+    ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+    ("LGPL-2.1", "// SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0. If a copy"),
+    ("CC-BY-SA-4.0", "under the Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("MIT", "It is available under the MIT License")])
+def test_other_wordings(name, text):
+    assert [n for n, _ in found(f"Hello. {text}, see below")] == [name]
+
+
+def test_filters_lose_no_notice(monkeypatch):
+    # Notices with words left out, put in and exchanged, between words of other notices.
+    rng = random.Random(5)
+    spare = sorted({w for t in KNOWN for w in t.words})
+    texts = []
+    for _ in range(150):
+        words = rng.choices(spare, k=rng.randint(0, 30))
+        for template in rng.choices(KNOWN, k=2):
+            share = rng.choice([0, 0.05, 0.1, 0.2])
+            for word in template.words:
+                words += ([word] if rng.random() >= share else rng.choice([[], [rng.choice(spare)]]))
+            words += rng.choices(spare, k=rng.randint(0, 5))
+        texts.append(" ".join(words))
+    quick = [ls.find_notices(t, KNOWN) for t in texts]
+    monkeypatch.setattr(ls, "_may_hold", lambda words, template: True)
+    every = ls.templates(ls.NOTICES, every_word=True)
+    slow = [ls.find_notices(t, every) for t in texts]
+    for ones, others in [*zip(quick, slow), *zip(slow, quick)]:
+        assert all(any(n.start < m.end and m.start < n.end for m in others) for n in ones)
+    same = sum([n.license for n in a] == [n.license for n in b] for a, b in zip(quick, slow))
+    assert same > 0.97 * len(texts) and sum(map(len, quick)) > 150
+
+
 GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the
  * GNU {1}General Public License as published by the Free Software Foundation; either
  * version {2} of the License, or (at your option) any later version."""
