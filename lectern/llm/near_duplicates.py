@@ -213,13 +213,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: in
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The row with the smallest id of each near-duplicate group, all columns kept.
 
-    Rows that repeat that id are reduced to one.  Rows with a NULL id all stay,
-    since nothing names them apart.
+    Rows are told apart by id and text together, so ids may be missing or
+    repeated: a NULL id comes after all others, the text's checksum decides
+    between equal ids, and rows equal in both are reduced to one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return (docs.join(kept, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col])
-            .union(docs.where(F.col(id_col).isNull())))
+    key = "row key of near duplicates"
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull(), id_col, F.md5(text_col)))
+    groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text_col)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

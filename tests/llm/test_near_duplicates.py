@@ -123,3 +123,11 @@ def test_query_links_planted_copies(spark, tiny_dir):
         ids = [r.doc_id for r in rows if int(r.fingerprint, 16) in group]
         least |= dict.fromkeys(ids, min(ids))
     assert {r.doc_id: r.component_id for r in rows} == least
+
+
+def test_rows_without_own_ids_are_judged_by_their_texts(spark):
+    one, other = "the quick brown fox jumps over it", "an entirely different sentence stands here"
+    docs = spark.createDataFrame([(None, one), (None, one), (None, other), (5, one), (5, other), (5, other)],
+                                 "doc_id bigint, text string")
+    assert sorted(map(tuple, nd.keep_one_per_group(docs).collect())) == sorted([(5, one), (5, other)])
+    assert nd.keep_one_per_group(docs.where("doc_id is null")).count() == 2
