@@ -6,12 +6,14 @@ is the prefix that gets joined; how rare a word is comes from counting the
 benchmark's vocabulary over all documents.  A joined word fixes where the
 window would start; starts that leave the document are discarded, and the words
 at the start are compared with the whole window.
+
+Words that no window needs are left out as soon as they are read, by a list of
+the needed ones on every executor.  A benchmark with too many different words
+for such a list takes longer, but documents are still read only twice.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from lectern.llm.words import piece_count, pieces
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything that separates words: ASCII other than digits and letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Windows sent to every executor at once; one takes about 100 to 1,000 bytes.
-WINDOWS_PER_BLOCK = 50_000
+#: Different words that may be sent to every executor; one takes about 100 bytes.
+LISTED_WORDS = 1_000_000
 
 
 def _folded(text: Column) -> Column:
@@ -41,19 +43,14 @@ def item_windows(items: DataFrame, window_words: int, id_col: str, text_col: str
                     .alias("window")).distinct())
 
 
-def _blocks(table: DataFrame, key: str, rows: int) -> list[DataFrame]:
-    """``table`` cut into parts of about ``rows`` rows, each small enough to broadcast."""
-    count = -(-table.count() // rows) or 1
-    return [F.broadcast(table.where(F.pmod(F.xxhash64(key), F.lit(count)) == part))
-            for part in range(count)]
-
-
-def _all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)
+def _needed(seen: DataFrame, words: DataFrame, listed_words: int) -> DataFrame:
+    """Rows of ``seen`` whose ``word`` is in ``words``; all rows if the list would be too long."""
+    few = words.limit(listed_words + 1).count() <= listed_words
+    return seen.join(F.broadcast(words), "word", "left_semi") if few else seen
 
 
 def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str,
-                 block: int = WINDOWS_PER_BLOCK) -> DataFrame:
+                 listed_words: int = LISTED_WORDS) -> DataFrame:
     """``window, word, offset, length``: each window's rarest word over all documents.
 
     Words are compared in full lower case here, which merges no fewer texts
@@ -64,34 +61,41 @@ def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str,
     vocabulary = stored(words.select("word").distinct(), "vocabulary")
     seen = docs.select(F.explode(pieces(F.col(text_col), BETWEEN_WORDS)).alias("word")).select(
         F.lower("word").alias("word"))
-    counts = _all([seen.join(part, "word").groupBy("word").count()
-                   for part in _blocks(vocabulary, "word", block)])
+    counts = _needed(seen, vocabulary, listed_words).groupBy("word").count()
     ranked = words.join(counts, "word", "left").groupBy("window").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset")).alias("r"))
     return ranked.select("window", "r.word", "r.offset",
                          F.size(F.split("window", " ")).alias("length"))
 
 
-def window_matches(docs: DataFrame, windows: DataFrame, id_col: str, text_col: str,
-                   block: int = WINDOWS_PER_BLOCK) -> DataFrame:
-    """``id, start, end, window`` for every place where a document holds a window."""
-    prefixes = stored(rarest_words(docs, windows, text_col, block), "prefixes")
+def window_matches(docs: DataFrame, windows: DataFrame, window_words: int, id_col: str,
+                   text_col: str, listed_words: int = LISTED_WORDS) -> DataFrame:
+    """``id, start, end, window`` for every place where a document holds a window.
+
+    A needed word takes along only the words that a window around it could hold,
+    so that a join by shuffle moves no whole texts.
+    """
+    prefixes = stored(rarest_words(docs, windows, text_col, listed_words), "prefixes")
     seen = (docs.select(F.col(id_col).alias("id"),
                         pieces(F.col(text_col), BETWEEN_WORDS).alias("pieces"))
             .select("id", "pieces", F.posexplode("pieces").alias("at", "piece"))
             .withColumn("word", F.lower("piece")))
+    first = F.greatest(F.lit(0), F.col("at") - (window_words - 1))
+    near = _needed(seen, prefixes.select("word").distinct(), listed_words).select(
+        "id", "word", "at", first.alias("first"),
+        F.slice("pieces", first + 1, 2 * window_words - 1).alias("near"))
     start, length = F.col("at") - F.col("offset"), F.col("length")
-    text = _folded(F.array_join(F.slice("pieces", start + 1, length), " "))
-    return _all([seen.join(part, "word")
-                 .where((start >= 0) & (start + length <= F.size("pieces")))
-                 .where(text == F.col("window"))
-                 .select("id", start.alias("start"), (start + length).alias("end"), "window")
-                 for part in _blocks(prefixes, "window", block)])
+    skipped = start - F.col("first")
+    text = _folded(F.array_join(F.slice("near", skipped + 1, length), " "))
+    return (near.join(prefixes, "word")
+            .where((start >= 0) & (skipped + length <= F.size("near")))
+            .where(text == F.col("window"))
+            .select("id", start.alias("start"), (start + length).alias("end"), "window"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = 10,
                       id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-                      item_text_col: str = "text", block: int = WINDOWS_PER_BLOCK) -> DataFrame:
+                      item_text_col: str = "text", listed_words: int = LISTED_WORDS) -> DataFrame:
     """How much of each document stands in a benchmark.
 
     Returns, for every row of ``docs``, ``id_col, n_words, n_hit`` (words inside
@@ -103,8 +107,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = 10,
     get none.  Empty tables on either side are fine.
     """
     of_item = stored(item_windows(items, window_words, item_id_col, item_text_col), "windows")
-    matches = stored(window_matches(docs, of_item.select("window").distinct(), id_col, text_col,
-                                    block), "matches")
+    matches = stored(window_matches(docs, of_item.select("window").distinct(), window_words,
+                                    id_col, text_col, listed_words), "matches")
     earlier = Window.partitionBy("id").orderBy("start", "end").rowsBetween(
         Window.unboundedPreceding, -1)
     before = F.max("end").over(earlier)
@@ -125,10 +129,19 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = 10,
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int = 10,
-                               id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` that hold no benchmark window, all columns kept."""
-    found = benchmark_overlap(docs, items, window_words, id_col).where("n_hit > 0")
-    return docs.join(found.select(id_col), id_col, "left_anti").select(docs.columns)
+                               text_col: str = "text", item_id_col: str = "item_id",
+                               item_text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` that hold no benchmark window, all columns kept.
+
+    Rows are judged by their texts alone, so ids may be missing or repeated.
+    NULL and wordless texts stay.
+    """
+    windows = stored(item_windows(items, window_words, item_id_col, item_text_col)
+                     .select("window").distinct(), "windows")
+    texts = docs.select(F.md5(text_col).alias("id"), F.col(text_col).alias("text"))
+    found = stored(window_matches(texts, windows, window_words, "id", "text")
+                   .select("id").distinct(), "leaks")
+    return docs.join(found, F.md5(docs[text_col]) == found["id"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
