@@ -35,17 +35,19 @@ class Segmentation:
 def viewer_measures_of(views: DataFrame) -> DataFrame:
     """(user_id, views, chapters, active_days, days_since_last) of every viewer with a dated view.
 
-    Views are counted by viewer, chapter and day first, so that an account with
-    very many views costs no more than one row for each of these.
+    Repeat views are collapsed by viewer and day, and by viewer and chapter, so that an
+    account with very many views costs no more than one row for each of these.  Counting both
+    in one aggregation would copy every row for each count, and hold the copies in memory.
     """
     dated = views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull())
-    daily = dated.groupBy("user_id", "chapter_id", utc_date("viewed_at").alias("day")).agg(F.count("*").alias("n"))
-    each = daily.groupBy("user_id").agg(
-        F.sum("n").alias("views"), F.count_distinct("chapter_id").alias("chapters"),
-        F.count_distinct("day").alias("active_days"), F.max("day").alias("last_day"))
+    daily = dated.groupBy("user_id", utc_date("viewed_at").alias("day")).agg(F.count("*").alias("n"))
+    times = daily.groupBy("user_id").agg(
+        F.sum("n").alias("views"), F.count("*").alias("active_days"), F.max("day").alias("last_day"))
+    seen = dated.select("user_id", "chapter_id").distinct().groupBy("user_id").agg(
+        F.count("chapter_id").alias("chapters"))
     latest = dated.select(F.max(utc_date("viewed_at"))).scalar()
-    return each.select("user_id", "views", "chapters", "active_days",
-                       F.datediff(latest, "last_day").alias("days_since_last"))
+    return times.join(seen, "user_id").select("user_id", "views", "chapters", "active_days",
+                                              F.datediff(latest, "last_day").alias("days_since_last"))
 
 
 def _logs(measures: DataFrame) -> DataFrame:

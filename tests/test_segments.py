@@ -38,3 +38,8 @@ def test_profile(spark, small_dir):
     profile = segments.fit_segments(measures).profile.collect()
     assert sum(r.viewers for r in profile) == measures.count()
     assert all(r.mean_views >= r.mean_active_days >= 1 for r in profile)
+
+
+def test_measures_do_not_copy_views_for_each_count(spark, tiny_dir):
+    measures = segments.viewer_measures_of(read_table(spark, tiny_dir, "chapter_views"))
+    assert "Expand" not in measures._jdf.queryExecution().executedPlan().toString()
