@@ -133,16 +133,19 @@ def course_ratings_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
 def user_course_matrix_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """One row per viewer, one column per catalogue course, cells in percent.
 
-    Column names are the course ids.  The pivot values come from the
-    catalogue (a bounded list), so Spark does not scan the ratings to
-    discover them.  Cells without views stay NULL.
+    Column names are the course ids, which come from the catalogue (a bounded
+    list).  A viewer's cells are gathered as a map of the courses they watched and
+    spread over the columns last, so that memory holds no empty cells.  Cells
+    without views stay NULL.
     """
     course_ids = [r.course_id for r in
                   chapter_catalogue(chapters).select("course_id").distinct()
                   .orderBy("course_id").collect()]
-    ratings = course_ratings_of(views, chapters)
-    return (ratings.groupBy("user_id").pivot("course_id", course_ids)
-            .agg(F.first("proportion_watched")))
+    cell = F.when(F.col("course_id").isNotNull(), F.struct("course_id", "proportion_watched"))
+    watched = course_ratings_of(views, chapters).groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(cell)).alias("cells"))
+    return watched.select("user_id", *[
+        F.col("cells")[F.lit(course)].alias("null" if course is None else str(course)) for course in course_ids])
 
 
 def course_reach_of(views: DataFrame, chapters: DataFrame, finished_above: float = 0.9

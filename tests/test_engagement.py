@@ -67,6 +67,11 @@ def test_matrix_cells(spark):
     assert rows[14]["3"] is None and rows[13]["2"] is None
 
 
+def test_matrix_holds_no_row_of_empty_cells_while_grouping(spark):
+    v, c, _ = _small_case(spark)
+    assert "pivotfirst" not in eng.user_course_matrix_of(v, c)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job,sql,ordered", [
     (eng.course_ranking, eng.COURSE_RANKING_SQL, True),
     (eng.course_completion, eng.COURSE_COMPLETION_SQL, False),
