@@ -21,16 +21,16 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +48,12 @@ LANES = 1024
 LEAST_STEPS = 256  # a short block has fewer lanes instead of fewer steps
 SECTION_STEPS = 256  # steps between checkpoints
 FILE_BYTES = 32 << 20  # of ids, before compression: what one task writes, and holds when it reads
-KNOWN_WORDS = 300_000  # words a Python process remembers the ids of
-ARRAY_CODES = {"<u2": "H", "<u4": "I"}
+KNOWN_BYTES = 48 << 20  # of words and their ids that a Python process remembers
+TEXT_CHARS = 8 << 20  # of texts encoded at once, or one text
+SPACE_SIGN = "\u0120"  # stands for a space in byte-level vocabularies
+WHITE, LETTERS, MARKS = (np.isin(np.arange(256), list(some)) for some in (
+    b"\t\n\v\f\r\x1c\x1d\x1e\x1f ", string.ascii_letters.encode(), b".,"))
+WIDE_BLOCKS = [0xE19A, 0xE280, 0xE281, 0xE380]  # first two of three bytes
 
 
 class Table(NamedTuple):
@@ -153,33 +157,78 @@ class WordEncoder:
     """Encodes texts with a byte-level vocabulary, each distinct word once.
 
     Such a vocabulary never joins a character with white space that follows it,
-    so a text may be cut before a space or line break that follows a word.
-    Texts with longer runs of white space are encoded in one piece.
+    nor a letter with a full stop or comma, so a text may be cut there.
     """
 
-    WORDS = re.compile(r"[ \n]?[^ \n]+")
-    RUN = re.compile(r"\s[ \n]|[ \n]\Z")
+    SPACED = re.compile(r" \S+")
 
     def __init__(self, vocabulary: str, kind: str):
-        self.tokenizer, self.code = Tokenizer.from_str(vocabulary), ARRAY_CODES[kind]
-        self.known: dict[str, bytes] = {}
+        self.tokenizer, self.kind = Tokenizer.from_str(vocabulary), kind
+        self.words = self.ids = pa.array([], pa.large_binary())  # known words and the ids of each
+        self.after_space = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.after_space[[number for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                          if token.startswith(SPACE_SIGN)]] = True
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian integers of this encoder's kind."""
-        cut = [[t] if self.RUN.search(t) else self.WORDS.findall(t) for t in (t or "" for t in texts)]
-        words = list(chain.from_iterable(cut))
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        found = list(map(self.known.get, words))
-        if None in found:
-            places = [k for k, ids in enumerate(found) if ids is None]
-            new = list({words[k] for k in places})
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = array(self.code, encoded.ids).tobytes()
-            for k in places:
-                found[k] = self.known[words[k]]
-        ends = list(accumulate(map(len, cut), initial=0))
-        return [b"".join(found[start:end]) for start, end in zip(ends, ends[1:])]
+        words, ends = cut_words([text or "" for text in texts])
+        distinct = words.dictionary_encode()
+        places = self._places_of(distinct.dictionary)
+        ids = self.ids.take(places.take(distinct.indices))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    def _places_of(self, words: pa.Array) -> pa.Array:
+        """Where distinct words are among the known ones, which those not yet there join."""
+        if self.words.nbytes + self.ids.nbytes > KNOWN_BYTES:  # go on with those in use
+            used = pc.is_in(self.words, value_set=words)
+            self.words, self.ids = self.words.filter(used), self.ids.filter(used)
+        places = pc.index_in(words, value_set=self.words)
+        unknown = places.is_null()
+        new = words.filter(unknown)
+        texts = new.cast(pa.large_string()).to_pylist()
+        encoded = self._encode_words(texts)
+        added = pa.array(range(len(self.words), len(self.words) + len(new)), places.type)
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, pa.array([encoded[text] for text in texts], self.ids.type)])
+        return pc.replace_with_mask(places, unknown, added)
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Words that follow one space share a text, since a text for each costs far more."""
+        spaced = [word for word in words if self.SPACED.fullmatch(word)]
+        encoded = {}
+        for part in (spaced[at:at + 500] for at in range(0, len(spaced), 500)):
+            ids = self._encode_texts(["".join(part)])[0]
+            starts = np.flatnonzero(self.after_space[ids])
+            data, places = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
+            encoded.update(zip(part, (data[a:b] for a, b in zip(places, places[1:])), strict=True))
+        others = [word for word in words if word not in encoded]
+        encoded.update(zip(others, (ids.tobytes() for ids in self._encode_texts(others))))
+        return encoded
+
+    def _encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def cut_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in UTF-8, each with the white space before it, and where each text's words start.
+
+    The last number is that of all words.
+    """
+    encoded = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    ends = np.cumsum([0, *map(len, encoded)])
+    white = WHITE[data]
+    starts = np.append(white, True)
+    starts[1:-1] &= ~white[:-1]
+    starts[1:-1] |= MARKS[data[1:]] & LETTERS[data[:-1]]
+    at = np.flatnonzero(starts[:-1])
+    # Not after characters of the blocks that hold wider spaces: those may be white, too.
+    before = data[np.maximum(at - 3, 0)].astype(np.uint16) << 8 | data[np.maximum(at - 2, 0)]
+    starts[at[(before & 255 == 0xC2) | np.isin(before, WIDE_BLOCKS)]] = False
+    starts[ends] = True
+    at = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
+    return words, np.searchsorted(at, ends)
 
 
 @lru_cache(maxsize=1)
@@ -198,9 +247,10 @@ def _encoded(docs: DataFrame, vocabulary: str, kind: str, end_id: int) -> DataFr
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = word_encoder(shared.value, kind)
         for texts in batches:
-            # A few texts at a time bound what is held beside the batch.
-            yield pd.Series([ids + end for at in range(0, len(texts), 500)
-                             for ids in encoder.encode(texts.iloc[at:at + 500])], dtype=object)
+            # Some texts at a time bound what is held beside the batch.
+            texts = texts.fillna("")
+            parts = texts.groupby(texts.map(len).cumsum() // TEXT_CHARS)
+            yield pd.Series([ids + end for _, part in parts for ids in encoder.encode(part)], dtype=object)
 
     return docs.select("id", encode("text").alias("tokens"))
 
@@ -210,8 +260,9 @@ def _id_counts(encoded: DataFrame, kind: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for tokens in batch.column(0):
-                total += np.bincount(np.frombuffer(tokens.as_buffer(), kind), minlength=size)
+            tokens = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind)
+            for at in range(0, len(tokens), BLOCK_TOKENS):  # far fewer sums than documents
+                total += np.bincount(tokens[at:at + BLOCK_TOKENS], minlength=size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 

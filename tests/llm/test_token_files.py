@@ -56,6 +56,36 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_cut_beside_any_white_space_and_forgotten(tokenizer, monkeypatch):
+    monkeypatch.setattr(tf, "KNOWN_BYTES", 2_000)
+    rng = random.Random(6)
+    parts = ["word", "It's", "à", "日本", "”", "»", "7", ".", ",", "...", "<|endoftext|>", " ", " ", " ", "  ", "\n", "\r\n",
+             "\v", "\x00", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000"]
+    encoder = tf.WordEncoder(tokenizer.to_str(), "<u2")
+    for _ in range(10):
+        texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1_000)), ""]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            whole = tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u2").tolist() == whole, repr(text)
+    assert encoder.encode([]) == []
+
+
+def test_each_word_is_encoded_once(tokenizer):
+    class Recorder:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                sent.extend(texts)
+                return getattr(tokenizer, name)(texts, **options)
+            return call
+
+    sent: list[str] = []
+    encoder = tf.WordEncoder(tokenizer.to_str(), "<u2")
+    encoder.tokenizer = Recorder()
+    for end in ["", ".", ",\n\n", "  "]:
+        encoder.encode(["so many words" + " so many words" * 100 + end] * 5)
+    assert sum(map(len, sent)) < 50
+
+
 def expected(tokenizer, rows):
     at, found = 0, []
     for doc_id, text in rows:
