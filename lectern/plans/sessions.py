Order views by viewer and day once to find viewing sessions

Symptom: viewing_sessions shuffled 524 MB and read 608 MB back for 5.1 million views, which are 0.05 GB of Parquet.
Evidence: the plan had 10 exchanges and 2 sort-merge joins: half-hour panes and chapters were grouped apart, each was dealt out again for every step, and both were joined back together.
Fix: views are dealt out once, by viewer and day, and cut at pauses there; each stretch keeps the set of its chapters, so only stretches go on to be joined across midnight, without a join of tables.
Effect: at 1 GB of input CPU 888 -> 480 s, shuffle 5.53 -> 1.62 GB, spill 0.00 -> 0.08 GB, read 0.91 -> 0.50 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 3817 -> 1802 s, shuffle 33.81 -> 10.01 GB, spill 0.00 -> 0.10 GB, read 5.48 -> 2.98 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 851 -> 431 s, shuffle 4.71 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.48 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -1,21 +1,31 @@
 """Viewing sessions: when, and for how long at a stretch, each viewer studies.
 
 A session has no greatest length, and one shared account may hold a large part of
-all views.  So views are first reduced to half-hour panes: two views in one pane
-are never half an hour apart and thus share a session.  What is then put in
-order for each viewer is at most 48 panes a day, however much was watched.
+all views.  So views are first put in order for each viewer and day, which makes
+stretches without a pause, each with the set of its chapters.  What is then put in
+order for each viewer, to join stretches across midnight, is at most 48 stretches
+a day, however much was watched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lectern.functions.dates import utc_date
 from lectern.sources.tables import read_table
 
 PAUSE_US = 30 * 60 * 1_000_000  # a pause of this length ends a session
 
 
+def _with_start(rows: DataFrame, in_order: WindowSpec, first: str, last: str, pause_us: int) -> DataFrame:
+    """Add ``started_at``: the ``first`` of the row with which the present run without a pause began."""
+    pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("start", F.when(F.coalesce(pause >= pause_us, F.lit(True)), F.col(first)))
+            .withColumn("started_at", F.last("start", ignorenulls=True).over(so_far)))
+
+
 def viewing_sessions_of(views: DataFrame, pause_us: int = PAUSE_US) -> DataFrame:
     """(user_id, started_at, ended_at, chapters): each viewer's sessions.
 
@@ -23,20 +33,18 @@ def viewing_sessions_of(views: DataFrame, pause_us: int = PAUSE_US) -> DataFrame
     are not counted.
     """
     timed = views.where(F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()).select(
-        "user_id", "chapter_id", "viewed_at", F.floor(F.unix_micros("viewed_at") / pause_us).alias("pane"))
-    panes = timed.groupBy("user_id", "pane").agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("pane")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    placed = panes.withColumn("pause", pause).withColumn(
-        "started_at", F.last(F.when(F.coalesce(F.col("pause") >= pause_us, F.lit(True)), F.col("first")),
-                             ignorenulls=True).over(in_order))
-    # Distinct chapters of a pane first: repeated views never reach the join.
-    seen = timed.where(F.col("chapter_id").isNotNull()).select("user_id", "pane", "chapter_id").distinct()
-    chapters = (seen.join(placed.select("user_id", "pane", "started_at"), ["user_id", "pane"])
-                .groupBy("user_id", "started_at").agg(F.count_distinct("chapter_id").alias("chapters")))
-    sessions = placed.groupBy("user_id", "started_at").agg(F.max("last").alias("ended_at"))
-    return sessions.join(chapters, ["user_id", "started_at"], "left").select(
-        "user_id", "started_at", "ended_at", F.coalesce("chapters", F.lit(0)).alias("chapters"))
+        "user_id", "chapter_id", "viewed_at", utc_date("viewed_at").alias("day"))
+    of_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
+    stretches = (_with_start(timed, of_day, "viewed_at", "viewed_at", pause_us)
+                 .groupBy("user_id", "day", "started_at")
+                 .agg(F.max("viewed_at").alias("ended_at"), F.collect_set("chapter_id").alias("seen")))
+    of_viewer = Window.partitionBy("user_id").orderBy("started_at")
+    # The size of a set, as count_distinct takes several times the memory for this many short sessions.
+    return (_with_start(stretches, of_viewer, "started_at", "ended_at", pause_us)
+            .select("user_id", "started_at", "ended_at", F.explode_outer("seen").alias("chapter_id"))
+            .groupBy("user_id", "started_at")
+            .agg(F.max("ended_at").alias("ended_at"),
+                 F.size(F.collect_set("chapter_id")).cast("bigint").alias("chapters")))
 
 
 def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -48,6 +49,25 @@ def test_a_late_view_joins_two_sessions(spark):
     assert count(views) == 2 and count([*views, (1, 5, _at(20))]) == 1
 
 
+def test_a_session_lasts_over_midnights(spark):
+    day = 24 * 60
+    views = [(1, minute // 600, _at(minute)) for minute in range(day - 25, 3 * day + 10, 25)]
+    views += [(2, None, _at(day - 15)), (2, 4, _at(day + 15)), (2, 4, _at(day + 15)), (2, None, _at(day + 44)),
+              (None, 4, _at(day + 20)), (2, 5, None)]
+    found = sessions.viewing_sessions_of(spark.createDataFrame(views, VIEWS)).collect()
+    minutes = lambda r: (r.ended_at - r.started_at) // dt.timedelta(minutes=1)
+    assert sorted((r.user_id, minutes(r), r.chapters) for r in found) == [
+        (1, 2900, 6), (2, 0, 0), (2, 29, 1)]
+
+
+def test_sessions_move_each_view_once(spark):
+    views = spark.createDataFrame([(1, 5, _at(0))], VIEWS)
+    plan = sessions.viewing_sessions_of(views)._jdf.queryExecution().executedPlan().toString()
+    # views by viewer and day, which spreads a heavy account, then one row per stretch without a pause
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert [re.sub(r"#\d+L?", "", k) for k in keys] == ["user_id", "user_id, day"]
+
+
 def test_warnings_of_earlier_days_and_the_same_second(spark):
     lines = ["WARN,2015-1-1 9:00:00", "WARN,2015-1-1 9:00:00", "ERROR,2015-1-3 9:00:00", "DEBUG,2015-1-3 9:00:00",
              "FATAL,2015-1-4 0:00:05", "WARN,2015-1-4 0:00:05", "ERROR,2014-1-1 1:00:00", "warn,2015-1-4 0:00:05"]
