@@ -42,10 +42,11 @@ def chapter_drop_off_of(views: DataFrame, chapters: DataFrame) -> DataFrame:
         Window.partitionBy("course_id").orderBy("chapter_id")))
     # one row per viewer and chapter, so a window never exceeds a course's chapters
     of_viewer = Window.partitionBy("user_id", "course_id")
+    # Chapters are numbered by id, so ids tell the last one and no number is shuffled with each pair.
     counts = (distinct_chapter_views_of(views).join(numbered, "chapter_id")
-              .withColumn("last", F.max("chapter_no").over(of_viewer))
+              .withColumn("last", F.max("chapter_id").over(of_viewer))
               .groupBy("chapter_id").agg(F.count("*").alias("viewers"),
-                                         F.count_if(F.col("chapter_no") == F.col("last")).alias("stopped")))
+                                         F.count_if(F.col("chapter_id") == F.col("last")).alias("stopped")))
     return numbered.join(counts, "chapter_id", "left").select(
         "course_id", "chapter_id", "chapter_no", F.coalesce("viewers", F.lit(0)).alias("viewers"),
         F.coalesce("stopped", F.lit(0)).alias("stopped"))

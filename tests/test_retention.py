@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -38,6 +39,22 @@ def test_viewer_stops_at_the_furthest_chapter(spark):
     assert found == {1: (1, 0), 2: (1, 0), 3: (0, 0), 4: (0, 0), 5: (1, 1), 6: (0, 0)}
 
 
+def test_drop_off_ignores_repeats_and_views_of_nothing_known(spark):
+    views = spark.createDataFrame([(u, c, None) for u, c in (
+        (1, 10), (1, 10), (1, 30), (2, 10), (None, 30), (2, None), (2, 99), (3, 20), (3, 40))], VIEWS)
+    chapters = spark.createDataFrame([(40, 2), (30, 1), (10, 1), (10, 1), (20, None)], "chapter_id INT, course_id INT")
+    found = sorted(tuple(r)[1:] for r in retention.chapter_drop_off_of(views, chapters).collect())
+    assert found == [(10, 1, 2, 1), (20, 1, 1, 1), (30, 2, 1, 1), (40, 1, 1, 1)]
+
+
+def test_drop_off_shuffles_ids_only(spark):
+    views = spark.createDataFrame([(1, 1, None)], VIEWS)
+    chapters = spark.createDataFrame([(1, 1)], "chapter_id INT, course_id INT")
+    plan = retention.chapter_drop_off_of(views, chapters)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\(user_id#\d+L, course_id#\d+,.*\n.*Project \[(.*)\]", plan)
+    assert [sorted(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [["chapter_id", "course_id", "user_id"]]
+
+
 def test_weeks_begin_on_monday(spark):
     moments = [(1, MONDAY - dt.timedelta(microseconds=1)), (1, MONDAY), (2, MONDAY + dt.timedelta(days=6)),
                (2, MONDAY + dt.timedelta(days=14)), (None, MONDAY), (3, None)]
